@@ -220,35 +220,43 @@ def kpi_period_comparison(
     rownum: int = 1,
     fixed_date: str = "2025-02-03",
 ) -> DataFrame:
-    """Yesterday's value of one metric against reference dates and its maximum."""
+    """Yesterday's value of one metric against reference dates and its maximum.
+
+    The series is read once: a single aggregate picks the value on every
+    reference date and the latest date of the maximum, then one row per
+    comparison is unfolded from it.
+    """
     a = lit_date(as_of)
-    s = series.filter(F.col("rownum") == rownum).select("date", "value")
-    spark = series.sparkSession
-    refs = spark.range(1).select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("day").alias("comparison"), F.date_sub(a, 2).alias("reference_date")),
-                F.struct(F.lit("week"), F.date_sub(a, 7)),
-                F.struct(F.lit("month_start"), F.trunc(F.date_sub(a, 8), "month")),
-                F.struct(F.lit("year_start"), F.trunc(F.date_sub(a, 60), "year")),
-                F.struct(F.lit("fixed"), lit_date(fixed_date)),
-            )
-        ).alias("r")
-    ).select("r.comparison", "r.reference_date")
-    mx = s.agg(F.max_by("date", F.struct("value", "date")).alias("reference_date")).select(
-        F.lit("max").alias("comparison"), "reference_date"
+    s = series.filter(F.col("rownum") == rownum)
+    refs = [
+        ("day", F.date_sub(a, 2)),
+        ("week", F.date_sub(a, 7)),
+        ("month_start", F.trunc(F.date_sub(a, 8), "month")),
+        ("year_start", F.trunc(F.date_sub(a, 60), "year")),
+        ("fixed", lit_date(fixed_date)),
+    ]
+    picked = s.agg(
+        F.max(F.when(F.col("date") == F.date_sub(a, 1), F.col("value"))).alias("current_value"),
+        *[F.max(F.when(F.col("date") == d, F.col("value"))).alias(f"v_{n}") for n, d in refs],
+        F.max_by("date", F.struct("value", "date")).alias("d_max"),
+        F.max("value").alias("v_max"),
+    )
+    rows = F.array(
+        *[
+            F.struct(F.lit(n).alias("comparison"), d.alias("reference_date"), F.col(f"v_{n}").alias("reference_value"))
+            for n, d in refs
+        ],
+        F.struct(F.lit("max").alias("comparison"), F.col("d_max").alias("reference_date"), F.col("v_max").alias("reference_value")),
     )
-    allrefs = refs.unionByName(mx)
-    cur = s.filter(F.col("date") == F.date_sub(a, 1)).select(F.col("value").alias("current_value"))
-    out = (
-        allrefs.join(s.withColumnRenamed("date", "reference_date"), "reference_date", "left")
-        .withColumnRenamed("value", "reference_value")
-        .crossJoin(cur)
+    out = picked.select("current_value", F.explode(rows).alias("r")).select(
+        "r.comparison", "r.reference_date", "current_value", "r.reference_value"
     )
     change = F.when(
         F.col("reference_value").isNull() | (F.col("reference_value") == 0), F.lit(None).cast("double")
     ).otherwise(
-        F.round((F.col("current_value") - F.col("reference_value")).cast("decimal(38,10)") / F.col("reference_value"), 4).cast("double")
+        F.round(
+            (F.col("current_value") - F.col("reference_value")).cast("decimal(38,10)") / F.col("reference_value"), 4
+        ).cast("double")
     )
     return out.select("comparison", "reference_date", "current_value", "reference_value", change.alias("change"))
 
