@@ -24,6 +24,7 @@ from kestrel.functions.columns import (
     wallclock_to_instant,
 )
 from kestrel.operators.core import global_row_number, latest_per_key, ntile_of_rank
+from kestrel.plans.payments import payment_events_sql
 from kestrel.session import prepare
 from kestrel.sources.tables import Tables
 
@@ -564,3 +565,187 @@ def payment_watch_dropoff_job(spark: SparkSession, tables_dir: str, end: str = "
 
     t = _t(spark, tables_dir)
     return payment_watch_dropoff(payment_events(t.sub_log, t.fx_rates, end), t.watch_log)
+
+
+# ------------------------------------------------------ reference SQL
+# DuckDB statements that state the reports' results directly over the tables.
+
+_ATTRS_SQL = """
+attrs AS (
+  SELECT video_id, displayname, video_name, season_info, is_original,
+         array_to_string(list_sort(list_distinct(list_filter(list_transform(string_split(genres, ','), lambda g: trim(g)), lambda g: g <> ''))), '-') AS genre_list,
+         CASE WHEN contenttype_id = 3 THEN 'Trailer'
+              ELSE coalesce(nullif(regexp_extract(video_name, 'B([0-9]+)', 1), ''),
+                            nullif(regexp_extract(video_name, '([0-9]+)\\. Episode', 1), ''),
+                            nullif(regexp_extract(video_name, '([0-9]+)[^0-9]*$', 1), ''), 'Trailer') END AS episode_label,
+         CASE contenttype_id WHEN 1 THEN 'Episode' WHEN 2 THEN 'Movie' WHEN 3 THEN 'Trailer' ELSE 'Other' END AS type_label
+  FROM catalog_videos WHERE genres IS NOT NULL)
+"""
+
+CONTENT_ATTRIBUTES_SQL = "WITH " + _ATTRS_SQL + """
+SELECT video_id, displayname, video_name, genre_list, episode_label, type_label, is_original
+FROM attrs WHERE genre_list <> ''
+"""
+
+CONTENT_DAILY_VIEWS_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-01-01', DATE '2026-02-01', INTERVAL 1 DAY) t(d)),
+w AS (SELECT DISTINCT event_date, user_id, video_id, ga_session_id FROM watch_log
+      WHERE event_date BETWEEN DATE '2026-01-01' AND DATE '2026-01-31'
+        AND video_id IN (SELECT video_id FROM catalog_videos)),
+a AS (SELECT event_date, video_id, count(DISTINCT user_id) AS users, count(*) AS views FROM w GROUP BY 1, 2)
+SELECT days.day, c.video_id, c.displayname, c.video_name, coalesce(a.users, 0) AS users, coalesce(a.views, 0) AS views
+FROM catalog_videos c CROSS JOIN days LEFT JOIN a ON a.event_date = days.day AND a.video_id = c.video_id
+"""
+
+CONTENT_TRENDS_SQL = "WITH " + _ATTRS_SQL + """,
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-01-01', DATE '2026-02-01', INTERVAL 1 DAY) t(d)),
+w AS (SELECT DISTINCT event_date, user_id, video_id, ga_session_id FROM watch_log
+      WHERE event_date BETWEEN DATE '2026-01-01' AND DATE '2026-01-31'
+        AND video_id IN (SELECT video_id FROM catalog_videos)),
+a AS (SELECT event_date, video_id, count(DISTINCT user_id) AS users, count(*) AS views FROM w GROUP BY 1, 2),
+per AS (SELECT video_id, count(*) AS period_views FROM (SELECT DISTINCT user_id, video_id, ga_session_id FROM w) GROUP BY 1),
+ranked AS (SELECT *, CAST(dense_rank() OVER (ORDER BY period_views DESC) AS INTEGER) AS view_rank FROM per)
+SELECT days.day, r.video_id, c.displayname, ca.genre_list, ca.episode_label, ca.type_label,
+       coalesce(a.users, 0) AS users, coalesce(a.views, 0) AS views, r.period_views, r.view_rank
+FROM ranked r CROSS JOIN days JOIN catalog_videos c ON c.video_id = r.video_id
+LEFT JOIN (SELECT * FROM attrs WHERE genre_list <> '') ca ON ca.video_id = r.video_id
+LEFT JOIN a ON a.event_date = days.day AND a.video_id = r.video_id
+"""
+
+TOP_CONTENT_SQL = """
+WITH a AS (
+  SELECT w.video_id, count(DISTINCT (w.user_id, w.video_id, w.ga_session_id))
+           FILTER (WHERE w.user_id IS NOT NULL AND w.ga_session_id IS NOT NULL) AS views,
+         count(DISTINCT w.user_id) AS users
+  FROM watch_log w JOIN catalog_videos c ON c.video_id = w.video_id AND c.contenttype_id = 1
+  WHERE w.event_date BETWEEN DATE '2026-01-01' AND DATE '2026-01-31' GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY views DESC, a.video_id) AS INTEGER) AS rank, a.video_id, c.displayname, c.video_name, views, users
+FROM a JOIN catalog_videos c USING (video_id) WHERE views > 0
+ORDER BY views DESC, a.video_id LIMIT 10
+"""
+
+EPISODE_VIEWS_SQL = "WITH " + _ATTRS_SQL + """
+SELECT w.event_date AS day, ca.displayname, ca.season_info, ca.episode_label, ca.genre_list,
+       count(DISTINCT w.user_id) AS users,
+       count(DISTINCT (w.user_id, w.video_id, w.ga_session_id))
+         FILTER (WHERE w.user_id IS NOT NULL AND w.ga_session_id IS NOT NULL) AS views
+FROM watch_log w JOIN (SELECT * FROM attrs WHERE genre_list <> '') ca ON ca.video_id = w.video_id
+WHERE w.event_date BETWEEN DATE '2026-01-01' AND DATE '2026-01-31'
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+FIRST_WATCH_CONVERSION_SQL = """
+WITH fw AS (
+  SELECT user_id, event_date AS fd, video_id AS fv FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY datetime_ist, video_id NULLS FIRST) AS rn
+    FROM watch_log WHERE user_id IS NOT NULL) WHERE rn = 1),
+r AS (
+  SELECT w.event_date, c.displayname AS title, w.user_id, w.video_id, w.ga_session_id
+  FROM watch_log w JOIN catalog_videos c ON c.video_id = w.video_id
+  WHERE w.user_id IS NOT NULL AND w.event_date BETWEEN DATE '2026-01-01' AND DATE '2026-01-31'),
+subbed AS (SELECT DISTINCT user_id, CAST((created_at AT TIME ZONE 'UTC') + INTERVAL 3 HOUR AS DATE) AS sd FROM sub_log)
+SELECT r.event_date AS day, r.title, count(DISTINCT r.user_id) AS viewers,
+       count(DISTINCT (r.user_id, r.video_id, r.ga_session_id)) FILTER (WHERE r.ga_session_id IS NOT NULL) AS views,
+       count(DISTINCT r.user_id) FILTER (WHERE EXISTS (
+           SELECT 1 FROM fw JOIN catalog_videos c2 ON c2.video_id = fw.fv
+           WHERE fw.user_id = r.user_id AND fw.fd = r.event_date AND c2.displayname = r.title)) AS first_viewers,
+       count(DISTINCT r.user_id) FILTER (WHERE EXISTS (
+           SELECT 1 FROM subbed s WHERE s.user_id = r.user_id AND s.sd = r.event_date)) AS subscribed_viewers
+FROM r GROUP BY 1, 2
+"""
+
+LAST_WATCH_BEFORE_EXPIRY_SQL = """
+WITH e AS (SELECT DISTINCT user_id, valid_until AS expiry FROM sub_log
+           WHERE status = 'EXPIRED' AND user_id IS NOT NULL
+             AND CAST(valid_until AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-09-30'),
+w AS (SELECT user_id, video_id, datetime_ist, (datetime_ist - INTERVAL 3 HOUR) AS inst FROM watch_log
+      WHERE video_id IS NOT NULL AND user_id IS NOT NULL),
+c AS (SELECT e.user_id, e.expiry, w.video_id, w.datetime_ist,
+             row_number() OVER (PARTITION BY e.user_id, e.expiry ORDER BY w.inst DESC, w.video_id DESC) AS rn
+      FROM e JOIN w ON w.user_id = e.user_id AND w.inst <= (e.expiry AT TIME ZONE 'UTC'))
+SELECT e.user_id, e.expiry, c.datetime_ist AS last_watch_ist, c.video_id, v.displayname
+FROM e LEFT JOIN c ON c.user_id = e.user_id AND c.expiry = e.expiry AND c.rn = 1
+LEFT JOIN catalog_videos v ON v.video_id = c.video_id
+"""
+
+GENRE_RETENTION_SQL = """
+WITH vw AS (SELECT w.*, c.genres FROM watch_log w JOIN catalog_videos c ON c.video_id = w.video_id
+            WHERE w.user_id IS NOT NULL AND c.genres IS NOT NULL AND trim(c.genres) <> ''),
+f AS (SELECT user_id, event_date AS fd, genres FROM (
+        SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY datetime_ist, video_id) AS rn FROM vw) WHERE rn = 1),
+coh AS (SELECT * FROM f WHERE fd BETWEEN DATE '2025-06-01' - INTERVAL 90 DAY AND DATE '2025-12-31' - INTERVAL 90 DAY)
+SELECT trim(string_split(genres, ',')[1]) AS primary_genre, count(*) AS cohort_users,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM watch_log w WHERE w.user_id = coh.user_id
+                                      AND w.event_date BETWEEN coh.fd + INTERVAL 30 DAY AND coh.fd + INTERVAL 90 DAY)) AS retained_users,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM watch_log w WHERE w.user_id = coh.user_id
+                                      AND w.event_date BETWEEN coh.fd + INTERVAL 30 DAY AND coh.fd + INTERVAL 90 DAY)) / count(*) AS retention_rate
+FROM coh GROUP BY 1
+"""
+
+DOMINANT_PLATFORM_DAILY_SQL = """
+WITH p AS (
+  SELECT user_id, event_date,
+         CASE WHEN lower(regexp_replace(device_category, '\\s', '', 'g')) = 'smarttv' THEN 'TV'
+              WHEN upper(device_platform) IN ('IOS', 'ANDROID', 'WEB') THEN upper(device_platform) ELSE 'Unknown' END AS platform,
+         sum(watch_time_second) AS seconds, count(*) AS events
+  FROM watch_log WHERE user_id IS NOT NULL GROUP BY 1, 2, 3)
+SELECT user_id, event_date, platform, seconds, events FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, event_date ORDER BY seconds DESC, events DESC, platform) AS rn FROM p)
+WHERE rn = 1
+"""
+
+WATCHER_SEGMENTS_SQL = """
+WITH vw AS (SELECT w.* FROM watch_log w JOIN catalog_videos c ON c.video_id = w.video_id
+            WHERE w.user_id IS NOT NULL AND c.genres IS NOT NULL AND trim(c.genres) <> ''),
+f AS (SELECT user_id, event_date AS fd FROM (
+        SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY datetime_ist, video_id) AS rn FROM vw) WHERE rn = 1),
+d AS (SELECT vw.user_id, f.fd, vw.event_date, sum(vw.watch_time_second) / 60.0 AS m
+      FROM vw JOIN f USING (user_id) WHERE vw.event_date BETWEEN f.fd AND f.fd + INTERVAL 30 DAY GROUP BY 1, 2, 3),
+u AS (SELECT user_id, fd, sum(m) AS minutes_31d FROM d GROUP BY 1, 2 HAVING sum(m) >= 1 AND max(m) <= 1440),
+t AS (SELECT *, CAST(ntile(10) OVER (ORDER BY minutes_31d, user_id) AS INTEGER) AS decile FROM u)
+SELECT user_id, fd AS first_watch_date, minutes_31d, decile,
+       CASE WHEN decile <= 3 THEN 'Light' WHEN decile >= 8 THEN 'Heavy' ELSE 'Middle' END AS segment
+FROM t
+"""
+
+WATCH_FACTS_FROM_EVENTS_SQL = """
+WITH e AS (
+  SELECT *,
+    list_filter(event_params, lambda p: p.key = 'engagement_time_msec') AS eng,
+    coalesce(nullif(list_filter(event_params, lambda p: p.key = 'videoId')[1].value.string_value, ''),
+             nullif(list_filter(event_params, lambda p: p.key = 'video_id')[1].value.string_value, ''),
+             nullif(list_filter(event_params, lambda p: p.key = 'mediaId')[1].value.string_value, '')) AS vid,
+    coalesce(user_id, list_filter(user_properties, lambda p: p.key = 'user_gid')[1].value.string_value) AS uid,
+    list_filter(event_params, lambda p: p.key = 'ga_session_id')[1].value.int_value AS sid,
+    CASE WHEN list_filter(event_params, lambda p: p.key = 'device_type')[1].value.string_value = 'SmartTV'
+         THEN 'smart tv' ELSE device.category END AS dcat,
+    date_trunc('second', make_timestamp(event_timestamp)) + INTERVAL 3 HOUR AS ist
+  FROM app_events),
+f AS (
+  SELECT uid AS user_id, user_pseudo_id, vid AS video_id, ist AS datetime_ist, sid AS ga_session_id, dcat AS device_category,
+         platform AS device_platform, geo.continent AS g_continent, geo.country AS g_country, geo.city AS g_city,
+         sum(eng[1].value.int_value) AS watch_millis
+  FROM e WHERE len(eng) > 0 AND vid IS NOT NULL
+  GROUP BY ALL)
+SELECT f.user_id, f.user_pseudo_id, CAST(f.datetime_ist AS DATE) AS event_date, f.datetime_ist, f.video_id, f.ga_session_id,
+       f.device_category, f.device_platform, f.g_continent, f.g_country, f.g_city, CAST(f.watch_millis AS BIGINT) AS watch_millis,
+       f.watch_millis / 1000.0 AS watch_time_second, c.displayname, c.video_name, c.genres
+FROM f LEFT JOIN catalog_videos c ON c.video_id = f.video_id
+"""
+
+PAYMENT_WATCH_DROPOFF_SQL_TAIL = """
+, pm AS (SELECT DISTINCT user_id, CAST(date_trunc('month', paid_date) AS DATE) AS m FROM payment_events),
+lw AS (SELECT user_id, CAST(date_trunc('month', max(event_date)) AS DATE) AS lwm FROM watch_log WHERE user_id IS NOT NULL GROUP BY 1),
+a AS (SELECT pm.user_id, lw.lwm, count(*) AS paid_months,
+             count(*) FILTER (WHERE lw.lwm >= pm.m) AS watched_months,
+             count(*) FILTER (WHERE lw.lwm IS NULL OR lw.lwm < pm.m) AS unwatched_tail
+      FROM pm LEFT JOIN lw USING (user_id) GROUP BY 1, 2)
+SELECT user_id, paid_months, watched_months, unwatched_tail, lwm AS last_watch_month,
+       CASE WHEN watched_months = 0 THEN 'never_watched'
+            WHEN watched_months = 1 AND unwatched_tail >= 1 THEN 'abandoned_after_one'
+            WHEN unwatched_tail >= 4 THEN 'gap_4_plus' WHEN unwatched_tail = 3 THEN 'gap_3'
+            WHEN unwatched_tail = 2 THEN 'gap_2' ELSE 'other' END AS segment
+FROM a
+"""
+
+PAYMENT_WATCH_DROPOFF_SQL = payment_events_sql("2026-01-31") + PAYMENT_WATCH_DROPOFF_SQL_TAIL

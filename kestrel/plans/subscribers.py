@@ -22,13 +22,12 @@ from kestrel.sources.tables import Tables
 STATE_COLUMNS = ["user_id", "status", "created_at", "valid_until", "payment_option", "subscription_plan_id"]
 
 # Latest state row first: newest load, then newest creation, then status A-Z.
-STATUS_ORDER = [F.col("inserted_date").desc(), F.col("created_at").desc(), F.col("status").asc()]
-KPI_STATE_ORDER = [
-    F.col("inserted_date").desc(),
-    F.col("created_at").desc(),
-    F.col("valid_until").desc(),
-    F.col("status").asc(),
-]
+def status_order():
+    return [F.col("inserted_date").desc(), F.col("created_at").desc(), F.col("status").asc()]
+
+
+def kpi_state_order():
+    return [F.col("inserted_date").desc(), F.col("created_at").desc(), F.col("valid_until").desc(), F.col("status").asc()]
 
 # Daily subscription metrics by rownum.
 KPI_METRICS = [
@@ -48,7 +47,7 @@ KPI_METRICS = [
 def current_user_status(subs: DataFrame, day: str = "2026-01-31", loaded_before: Column | None = None) -> DataFrame:
     """Newest log row per user with ``is_active`` and ``valid_on_day``."""
     rows = subs if loaded_before is None else subs.filter(F.col("inserted_date") < loaded_before)
-    latest = latest_per_key(rows.filter(F.col("user_id").isNotNull()), ["user_id"], STATUS_ORDER)
+    latest = latest_per_key(rows.filter(F.col("user_id").isNotNull()), ["user_id"], status_order())
     active = F.col("status") == "ACTIVE"
     return latest.select(
         *STATE_COLUMNS,
@@ -86,7 +85,7 @@ def prepaid_users(subs: DataFrame, day: str = "2025-09-30") -> DataFrame:
 def trial_day_distribution(subs: DataFrame, as_of: str = "2025-10-01 00:00:00") -> DataFrame:
     """Users inside a free trial at ``as_of``, by zero-based trial day."""
     t = lit_ts(as_of)
-    st = latest_per_key(subs.filter(F.col("inserted_date") <= t), ["user_id"], STATUS_ORDER)
+    st = latest_per_key(subs.filter(F.col("inserted_date") <= t), ["user_id"], status_order())
     opt = norm("payment_option")
     keep = st.filter(
         (F.col("status") != "EXPIRED")
@@ -150,7 +149,7 @@ def state_days(subs: DataFrame, start: str, end: str) -> DataFrame:
     stays so until a newer row is loaded on a later day.
     """
     rows = subs.filter(F.col("user_id").isNotNull()).withColumn("load_day", local_date("inserted_date"))
-    daily = latest_per_key(rows, ["user_id", "load_day"], KPI_STATE_ORDER)
+    daily = latest_per_key(rows, ["user_id", "load_day"], kpi_state_order())
     w = Window.partitionBy("user_id").orderBy("load_day")
     iv = daily.withColumn("_next", F.lead("load_day").over(w))
     last = F.coalesce(F.date_sub(F.col("_next"), 1), lit_date(end))
