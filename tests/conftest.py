@@ -46,6 +46,11 @@ def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
@@ -101,10 +106,10 @@ def rows_of_duck(con, sql):
     return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
 
 
-def assert_same(df, tables_dir: str, sql: str):
+def assert_same(df, tables_dir: str, sql: str, allow_empty: bool = False):
     con = duck(tables_dir)
     got, want = rows_of_spark(df), rows_of_duck(con, sql)
     assert len(got) == len(want), f"row count {len(got)} != oracle {len(want)}"
-    assert len(got) > 0, "empty result"
+    assert allow_empty or len(got) > 0, "empty result"
     diffs = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diffs, f"{len(diffs)} rows differ, e.g. {diffs[:3]}"
