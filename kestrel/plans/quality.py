@@ -278,3 +278,61 @@ r AS (SELECT h AS hour_local, c AS event_count, sample_days,
       FROM b)
 SELECT * FROM r WHERE status <> 'OK'
 """
+
+
+def file_count_reconciliation(spark: SparkSession, landing_root: str, target: DataFrame, day: str = "2025-06-15") -> DataFrame:
+    """Landed JSON files per hour folder of ``day`` against rows loaded into
+    the log for that hour (loads stamp the folder hour + 1 hour).
+
+    Only file paths are listed: the binary-file source does not read
+    contents when the content column is not selected.
+    """
+    import datetime as dt
+
+    d = dt.date.fromisoformat(day)
+    folder = f"{landing_root.rstrip('/')}/success/{d:%Y/%m/%d}"
+    hours = spark.range(24).select(F.col("id").cast("int").alias("hour"))
+    from kestrel.operators.tables import path_exists
+
+    if path_exists(spark, folder):
+        listed = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", True)
+            .load(folder)
+            .select("path")
+            .withColumn("hour", F.regexp_extract("path", r"/([0-9]{2})/[^/]+$", 1).cast("int"))
+            .filter(F.col("path").endswith(".json"))
+            .groupBy("hour")
+            .agg(F.count(F.lit(1)).alias("json_files"))
+        )
+    else:
+        listed = spark.createDataFrame([], "hour int, json_files bigint")
+    base = F.to_timestamp(lit_date(day))
+    t = target.filter(
+        (F.col("inserted_date") >= base + F.expr("interval 1 hour")) & (F.col("inserted_date") < base + F.expr("interval 25 hours"))
+    ).select(((F.unix_seconds("inserted_date") - F.unix_seconds(base)) / 3600).cast("int").alias("h1"))
+    loaded = t.groupBy((F.col("h1") - 1).alias("hour")).agg(F.count(F.lit(1)).alias("loaded_rows"))
+    per = (
+        hours.join(listed, "hour", "left")
+        .join(loaded, "hour", "left")
+        .select(
+            "hour",
+            F.coalesce("json_files", F.lit(0)).cast("long").alias("json_files"),
+            F.coalesce("loaded_rows", F.lit(0)).cast("long").alias("loaded_rows"),
+        )
+    )
+    total = per.agg(F.sum("json_files").alias("json_files"), F.sum("loaded_rows").alias("loaded_rows")).select(
+        F.lit(None).cast("int").alias("hour"), "json_files", "loaded_rows"
+    )
+    return (
+        per.withColumn("scope", F.lit("hour"))
+        .unionByName(total.withColumn("scope", F.lit("total")))
+        .select(
+            lit_date(day).alias("day"),
+            "scope",
+            "hour",
+            F.col("json_files").cast("long").alias("json_files"),
+            F.col("loaded_rows").cast("long").alias("loaded_rows"),
+            (F.col("loaded_rows") - F.col("json_files")).cast("long").alias("difference"),
+        )
+    )
