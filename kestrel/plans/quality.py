@@ -124,11 +124,16 @@ def hourly_event_volume_check(events: DataFrame) -> DataFrame:
     a table the size of the calendar.
     """
     hours = events.select(F.date_trunc("hour", local_wallclock(F.timestamp_micros("event_timestamp"))).alias("h"))
-    counts = hours.groupBy("h").agg(F.count(F.lit(1)).alias("event_count"))
+    return score_hourly_counts(hours.groupBy("h").agg(F.count(F.lit(1)).alias("event_count")))
+
+
+def score_hourly_counts(counts: DataFrame) -> DataFrame:
+    """Score every hour from the first to the last counted hour (``h``,
+    ``event_count``), zero-filling hours without a row."""
     span = counts.agg(F.min("h").alias("lo"), F.max("h").alias("hi"))
     spine = span.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 hour"))).alias("h"))
     scored = spine.join(counts, "h", "left").withColumn("event_count", F.coalesce("event_count", F.lit(0)).cast("long"))
-    fwd = counts.select(
+    fwd = counts.filter(F.col("event_count") > 0).select(
         F.explode(F.transform(F.sequence(F.lit(1), F.lit(14)), lambda k: F.col("h") + F.make_interval(days=k))).alias("h"),
         F.col("event_count").alias("c"),
     )
