@@ -227,7 +227,12 @@ def crm_custom_attributes(docs: DataFrame) -> DataFrame:
     )
 
 
-def crm_payload_batches(attrs: DataFrame, batch_size: int = 500, bucket_rows: int = 5000) -> DataFrame:
+CRM_CUSTOM_DEFAULT = ("subscription_status", "payment_option", "valid_until", "email_permitted")
+
+
+def crm_payload_batches(
+    attrs: DataFrame, batch_size: int = 500, bucket_rows: int = 5000, custom: tuple[str, ...] = CRM_CUSTOM_DEFAULT
+) -> DataFrame:
     """CRM upsert payloads: JSON arrays of at most ``batch_size`` users.
 
     Users are hashed into buckets of about ``bucket_rows`` (one row per user,
@@ -239,7 +244,7 @@ def crm_payload_batches(attrs: DataFrame, batch_size: int = 500, bucket_rows: in
         F.struct(
             F.struct(F.col("uuid"), F.col("email")).alias("identifiers"),
             F.struct(
-                F.struct("subscription_status", "payment_option", "valid_until", "email_permitted").alias("custom")
+                F.struct(*custom).alias("custom")
             ).alias("attributes"),
         ),
         {"ignoreNullFields": "false"},
