@@ -94,3 +94,68 @@ def load_app_store_reports(
         raise ReportNotFound("the report batch is empty")
     loaded = [r.source_report_date for r in rows.select("source_report_date").distinct().collect()]
     return replace_range(spark, table_root, rows, "source_report_date", loaded)
+
+
+# ------------------------------------------------------------ Play archives
+
+# Columns of the Play sales report, as printed in its header.
+PLAY_HEADER = (
+    "Order Number", "Order Charged Date", "Order Charged Timestamp", "Financial Status", "Device Model",
+    "Product Title", "Product ID", "Product Type", "SKU ID", "Currency of Sale", "Item Price", "Taxes Collected",
+    "Charged Amount", "City of Buyer", "State of Buyer", "Postal Code of Buyer", "Country of Buyer",
+)
+PLAY_REQUIRED = ("Order Charged Date", "Order Number", "Financial Status")
+PLAY_DECIMALS = ("item_price", "taxes_collected", "charged_amount")
+
+
+def _play_members(batches, header=PLAY_HEADER, required=PLAY_REQUIRED):
+    """Every CSV member of each archive as rows of strings (runs in tasks);
+    ``source_zip`` is the archive's file name."""
+    import io
+    import zipfile
+
+    import pandas as pd
+
+    names = [snake(h) for h in header]
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                members = [n for n in archive.namelist() if n.lower().endswith(".csv")]
+                if not members:
+                    raise ValueError(f"no CSV inside {path}")
+                for member in members:
+                    with archive.open(member) as f:
+                        frame = pd.read_csv(f, dtype=str, keep_default_na=False)
+                    missing = [c for c in required if c not in frame.columns]
+                    if missing:
+                        raise ValueError(f"{path}!{member} lacks {', '.join(missing)}")
+                    out = pd.DataFrame({n: frame[h] if h in frame.columns else None for h, n in zip(header, names)})
+                    out["source_zip"] = path.rsplit("/", 1)[-1]
+                    out["source_csv"] = member
+                    yield out
+
+
+def read_play_archives(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Typed rows of every CSV inside the ZIP archives under ``paths``.
+
+    Archives are read whole (one per task) and unpacked with Python's zip
+    reader inside the task; typing happens in Spark afterwards. The charge
+    instant is epoch seconds or date-time text; amounts drop thousands
+    separators and are cast strictly.
+    """
+    names = [snake(h) for h in PLAY_HEADER]
+    schema = ", ".join(f"{n} string" for n in names + ["source_zip", "source_csv"])
+    raw = spark.read.format("binaryFile").load(paths).select("path", "content")
+    rows = raw.mapInPandas(_play_members, schema)
+    cols = []
+    for n in names:
+        t = F.trim(F.col(n))
+        v = F.when(t == "", None).otherwise(t)
+        if n in PLAY_DECIMALS:
+            v = F.regexp_replace(v, ",", "").cast("decimal(18,4)")
+        elif n == "order_charged_timestamp":
+            v = F.when(v.rlike(r"^[0-9]+(\.0+)?$"), F.timestamp_seconds(v.cast("double").cast("long"))).otherwise(F.to_timestamp(v))
+        elif n == "order_charged_date":
+            v = F.to_date(v)
+        cols.append(v.alias(n))
+    return rows.select(*cols, "source_zip", "source_csv")

@@ -44,3 +44,37 @@ def test_malformed_number_fails(spark, tmp_path):
     _report(root, "2026-01-10", "2026-01-10\t12.3.4\tTRY\t1.00\t\t1\t\n")
     with pytest.raises(Exception):
         store_reports.read_app_store_reports(spark, f"{root}/*.tsv.gz").collect()
+
+
+def _zip(path, members):
+    import zipfile
+
+    with zipfile.ZipFile(path, "w") as z:
+        for name, text in members.items():
+            z.writestr(name, text)
+
+
+def test_play_archives_every_member_typed(spark, tmp_path):
+    root = tmp_path / "play"
+    root.mkdir()
+    head = "Order Number,Order Charged Date,Order Charged Timestamp,Financial Status,Charged Amount,Currency of Sale\n"
+    # Made up for the test: one archive with two CSV members and a note.
+    _zip(root / "sales_202601.zip", {
+        "a.csv": head + 'GPA.1,2026-01-02,1767312000,Charged,"1,049.00",TRY\n',
+        "b.csv": head + "GPA.2,2026-01-20,2026-01-20 10:00:00,Refund,49.00,TRY\n",
+        "notes.txt": "ignored",
+    })
+    rows = {r.order_number: r for r in store_reports.read_play_archives(spark, str(root / "*.zip")).collect()}
+    assert set(rows) == {"GPA.1", "GPA.2"}
+    assert float(rows["GPA.1"].charged_amount) == 1049.0
+    assert rows["GPA.1"].order_charged_timestamp == dt.datetime(2026, 1, 2, 0, 0)
+    assert rows["GPA.2"].source_csv == "b.csv" and rows["GPA.2"].source_zip == "sales_202601.zip"
+    assert rows["GPA.2"].device_model is None
+
+
+def test_play_archive_without_required_column_fails(spark, tmp_path):
+    root = tmp_path / "play"
+    root.mkdir()
+    _zip(root / "bad.zip", {"a.csv": "Order Number,Charged Amount\nGPA.1,1.00\n"})
+    with pytest.raises(Exception):
+        store_reports.read_play_archives(spark, str(root / "*.zip")).collect()
