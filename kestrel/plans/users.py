@@ -345,3 +345,45 @@ SELECT userId AS user_id, email, createdAt AS created_at, subscription.paymentOp
        CASE WHEN saved AND sub THEN 'both' WHEN saved THEN 'saved_card' ELSE 'subscription_card' END AS matched_on
 FROM m WHERE saved OR sub
 """
+
+
+def profile_usage_daily(counters: DataFrame, snapshots: DataFrame, start: str, end: str) -> DataFrame:
+    """Daily profile usage over ``[start, end]``.
+
+    ``counters`` holds profile scan runs (``run_date``, ``scanned_accounts``,
+    ``total_profiles``, ``single_profile_accounts``,
+    ``multi_profile_accounts``), several per day allowed: each day keeps the
+    maxima. ``snapshots`` holds kids profile snapshots (``snapshot_ts``,
+    ``active_total``, ``kids_total``): each local day keeps its last one.
+    Days present on either side appear; every rate divides by the day's
+    scanned accounts.
+    """
+    s, e = lit_date(start), lit_date(end)
+    m = counters.filter(F.col("run_date").between(s, e)).groupBy(F.col("run_date").alias("date")).agg(
+        F.max("scanned_accounts").alias("scanned_accounts"),
+        F.max("total_profiles").alias("total_profiles"),
+        F.max("single_profile_accounts").alias("single_profile_accounts"),
+        F.max("multi_profile_accounts").alias("multi_profile_accounts"),
+    )
+    k = (
+        snapshots.withColumn("date", local_date("snapshot_ts"))
+        .filter(F.col("date").between(s, e))
+        .groupBy("date")
+        .agg(F.max(F.struct("snapshot_ts", "active_total", "kids_total")).alias("k"))
+        .select("date", "k.snapshot_ts", "k.active_total", "k.kids_total")
+    )
+    j = m.join(k, "date", "full")
+
+    def rate(c: str) -> Column:
+        return F.try_divide(F.col(c).cast("double"), F.col("scanned_accounts").cast("double"))
+
+    return j.select(
+        "date", "scanned_accounts", "total_profiles",
+        F.try_divide(F.col("total_profiles").cast("double"), F.col("scanned_accounts").cast("double")).alias("avg_profiles_per_account"),
+        "multi_profile_accounts", rate("multi_profile_accounts").alias("multi_profile_rate"),
+        F.round(rate("multi_profile_accounts") * 100, 2).alias("multi_profile_pct"),
+        "single_profile_accounts", rate("single_profile_accounts").alias("single_profile_rate"),
+        F.round(rate("single_profile_accounts") * 100, 2).alias("single_profile_pct"),
+        "snapshot_ts", "active_total", "kids_total",
+        rate("kids_total").alias("kids_profile_rate"), F.round(rate("kids_total") * 100, 2).alias("kids_profile_pct"),
+    )
