@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.columns import lit_date, local_date, norm, utc_date
 from kestrel.operators.core import latest_per_key
 from kestrel.plans.users import latest_docs, parse_iso
-from kestrel.session import prepare
+from kestrel.session import checkpoint_dir, prepare
 from kestrel.settings import LIFECYCLE_STATUSES
 from kestrel.sources.tables import Tables
 
@@ -42,12 +42,13 @@ def campaign_platform(device_category: Column, device_platform: Column) -> Colum
 
 def campaign_map(promos: DataFrame) -> DataFrame:
     """Promotion id to (campaign, campaign_detail): the promotion's type and
-    trimmed name. The promotion catalogue is a small fixed dimension."""
+    trimmed name. The promotion catalogue is a small fixed dimension keyed
+    by promotion id, so it is broadcast wherever it is joined."""
     return promos.select(
         F.col("promotionId").alias("promotionId"),
         norm("type").alias("campaign"),
         F.trim("name").alias("campaign_detail"),
-    ).dropDuplicates(["promotionId"])
+    )
 
 
 def _log_applications(subs: DataFrame, promo_map: DataFrame, end: str) -> DataFrame:
@@ -69,14 +70,29 @@ def _log_applications(subs: DataFrame, promo_map: DataFrame, end: str) -> DataFr
 
 
 def _snapshot(docs: DataFrame, end: str) -> DataFrame:
-    """The latest user document per user created by ``end``, with its subscription."""
-    return latest_docs(docs).select(
-        F.col("userId").alias("user_id"),
-        F.trim("email").alias("snap_email"),
-        parse_iso("createdAt").alias("snap_created_at"),
-        parse_iso("subscription.validUntil").alias("snap_valid_until"),
-        F.col("subscription.status").alias("snap_status"),
-        F.col("subscription.appliedPromotions").alias("snap_promotions"),
+    """The latest user document per user (extract time, then update time,
+    then the selected fields as tie-break), as a map-side-combined
+    aggregate, keeping accounts created by ``end``."""
+    latest = docs.filter(F.col("userId").isNotNull()).groupBy(F.col("userId").alias("user_id")).agg(
+        F.max(
+            F.struct(
+                F.col("etl_date").alias("etl_date"),
+                F.col("updatedAt").alias("updated_at"),
+                F.col("subscription.validUntil").alias("valid_until"),
+                F.col("subscription.status").alias("status"),
+                F.col("createdAt").alias("created_at"),
+                F.col("email").alias("email"),
+                F.col("subscription.appliedPromotions").alias("promotions"),
+            )
+        ).alias("d")
+    )
+    return latest.select(
+        "user_id",
+        F.trim("d.email").alias("snap_email"),
+        parse_iso("d.created_at").alias("snap_created_at"),
+        parse_iso("d.valid_until").alias("snap_valid_until"),
+        F.col("d.status").alias("snap_status"),
+        F.col("d.promotions").alias("snap_promotions"),
     ).filter(F.col("snap_created_at").isNull() | (F.col("snap_created_at") <= F.to_timestamp(lit_date(end))))
 
 
@@ -86,41 +102,56 @@ def campaign_membership(
     """Campaign members as of ``end``, one row per (user, campaign, detail).
 
     The latest application (apply date, then row creation, then load) wins.
-    Users absent from the log's campaign rows are taken from the promotions
-    on their latest document. The document's status and validity, when
-    present, override the log's; the start is the apply date, else the row's
-    creation date.
+    Users without any campaign application in the log are taken from the
+    promotions on their latest document. The document's status and
+    validity, when present, override the log's; the start is the apply
+    date, else the row's creation date.
+
+    The log's campaign applications and the snapshot meet in one full join
+    on the user; each joined row then unfolds into either its log
+    application or, for users the log does not know, the snapshot's
+    campaign promotions. Each input is read once.
     """
-    apps = _log_applications(subs, promo_map, end)
-    from_log = latest_per_key(
-        apps, MEMBER_KEY,
-        [F.col("apply_date").desc_nulls_last(), F.col("created_at").desc(), F.col("inserted_date").desc(), F.col("promotionId")],
-    ).drop("inserted_date").withColumn("source", F.lit("log"))
-    snap = _snapshot(docs, end)
-    snap_apps = (
-        snap.select(
-            "user_id", "snap_email", "snap_created_at", "snap_valid_until", "snap_status",
-            F.explode("snap_promotions").alias("ap"),
-        )
-        .filter(F.col("ap.promotionId").isNotNull())
-        .join(F.broadcast(promo_map), F.col("ap.promotionId") == promo_map["promotionId"])
-        .join(from_log.select("user_id").distinct(), "user_id", "left_anti")
+    pm = F.broadcast(promo_map.select("promotionId", "campaign", "campaign_detail"))
+    log = (
+        subs.filter(F.col("user_id").isNotNull() & (utc_date("created_at") <= lit_date(end)))
         .select(
-            "user_id", F.col("snap_email").alias("email"), F.col("snap_created_at").alias("created_at"),
+            "user_id", "email", "created_at", "valid_until", "status", "amount", "amount_before_promotions",
+            "payment_option", "inserted_date", F.explode("applied_promotions").alias("ap"),
+        )
+        .join(pm.select("promotionId"), F.col("ap.promotionId") == F.col("promotionId"), "left_semi")
+    )
+    snap = _snapshot(docs, end)
+    j = log.join(snap, "user_id", "full")
+    def ap_fields(p: Column) -> list[Column]:
+        return [p["promotionId"].alias("promotionId"), p["name"].alias("promotion_name"), p["applyDate"].alias("apply_date")]
+
+    from_log = F.array(F.struct(
+        *ap_fields(F.col("ap")), F.col("email").alias("email"), F.col("created_at").alias("created_at"),
+        F.col("valid_until").alias("valid_until"), F.col("status").alias("status"), F.col("amount").alias("amount"),
+        F.col("amount_before_promotions").alias("amount_before_promotions"), F.col("payment_option").alias("payment_option"),
+        F.col("inserted_date").alias("inserted_date"), F.lit("log").alias("source"),
+    ))
+    from_snap = F.transform(
+        F.filter(F.coalesce("snap_promotions", F.array()), lambda p: p["promotionId"].isNotNull()),
+        lambda p: F.struct(
+            *ap_fields(p), F.col("snap_email").alias("email"), F.col("snap_created_at").alias("created_at"),
             F.col("snap_valid_until").alias("valid_until"), F.col("snap_status").alias("status"),
             F.lit(None).cast("bigint").alias("amount"), F.lit(None).cast("bigint").alias("amount_before_promotions"),
-            F.lit(None).cast("string").alias("payment_option"), "promotionId",
-            F.col("ap.name").alias("promotion_name"), F.col("ap.applyDate").alias("apply_date"),
-            "campaign", "campaign_detail",
-        )
+            F.lit(None).cast("string").alias("payment_option"), F.lit(None).cast("timestamp").alias("inserted_date"),
+            F.lit("snapshot").alias("source"),
+        ),
+    )
+    rows = j.select(
+        "user_id", "snap_email", "snap_valid_until", "snap_status",
+        F.explode(F.when(F.col("ap").isNotNull(), from_log).otherwise(from_snap)).alias("a"),
+    ).select("user_id", "snap_email", "snap_valid_until", "snap_status", "a.*")
+    mapped = rows.join(pm, "promotionId")
+    m = latest_per_key(
+        mapped, MEMBER_KEY,
+        [F.col("apply_date").desc_nulls_last(), F.col("created_at").desc_nulls_last(), F.col("inserted_date").desc_nulls_last(),
+         F.col("valid_until").desc_nulls_last(), F.col("promotionId")],
     )
-    from_snap = latest_per_key(
-        snap_apps, MEMBER_KEY,
-        [F.col("apply_date").desc_nulls_last(), F.col("valid_until").desc_nulls_last(), F.col("promotionId")],
-    ).withColumn("source", F.lit("snapshot"))
-    base = from_log.unionByName(from_snap)
-    current = snap.select("user_id", "snap_email", "snap_valid_until", "snap_status")
-    m = base.join(current, "user_id", "left")
     return m.select(
         "user_id",
         "campaign",
@@ -178,11 +209,11 @@ def campaign_conversions(members: DataFrame, subs: DataFrame) -> DataFrame:
     )
 
 
-def _member_watch_days(members: DataFrame, watch: DataFrame, start: str, end: str) -> DataFrame:
+def _member_watch_days(members: DataFrame, watch: DataFrame, start: str, end: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per member and watch day in the period (on or after the member's
     start): seconds, events, whether any second was measured, and the
     day's dominant platform (positive time first, then seconds, events and
-    name)."""
+    name). ``carry`` names member columns passed through."""
     w = watch.filter(
         F.col("user_id").isNotNull() & F.col("event_date").between(lit_date(start), lit_date(end))
     ).select(
@@ -195,13 +226,13 @@ def _member_watch_days(members: DataFrame, watch: DataFrame, start: str, end: st
         w.groupBy("user_id", "day", "platform")
         .agg(F.sum("sec").alias("sec"), F.count(F.lit(1)).alias("events"))
     )
-    m = members.select(*MEMBER_KEY, "campaign_start_date")
+    m = members.select(*MEMBER_KEY, "campaign_start_date", *[c for c in carry if c != "campaign_start_date"])
     joined = per_platform.join(m, "user_id").filter(F.col("day") >= F.col("campaign_start_date"))
     best = F.struct(
         (F.col("sec") <= 0).alias("no_time"), (-F.col("sec")).alias("neg_sec"),
         (-F.col("events")).alias("neg_events"), F.col("platform").alias("platform"),
     )
-    return joined.groupBy(*MEMBER_KEY, "day").agg(
+    return joined.groupBy(*MEMBER_KEY, "day", *carry).agg(
         F.sum("sec").alias("watch_time"),
         F.sum("events").alias("events"),
         F.min(best)["platform"].alias("platform"),
@@ -209,24 +240,7 @@ def _member_watch_days(members: DataFrame, watch: DataFrame, start: str, end: st
     )
 
 
-def _running_counts(spine: DataFrame, events: DataFrame, name: str) -> DataFrame:
-    """Running sum of dated +1/-1 ``delta`` rows per campaign over the spine.
-
-    Events dated before the spine start are folded onto its first day.
-    """
-    first = spine.agg(F.min("day").alias("d0"))
-    ev = (
-        events.crossJoin(F.broadcast(first))
-        .withColumn("day", F.greatest("day", "d0"))
-        .groupBy("campaign", "campaign_detail", "day")
-        .agg(F.sum("delta").alias("delta"))
-    )
-    w = Window.partitionBy("campaign", "campaign_detail").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        spine.join(ev, ["campaign", "campaign_detail", "day"], "left")
-        .withColumn(name, F.sum(F.coalesce("delta", F.lit(0))).over(w))
-        .select("campaign", "campaign_detail", "day", name)
-    )
+MEMBER_MEASURES = ("d_used", "d_active", "d_churn", "new_subscribers", "conversions")
 
 
 def campaign_daily(
@@ -235,6 +249,7 @@ def campaign_daily(
     watch: DataFrame,
     start: str = "2025-11-01",
     end: str = "2026-01-31",
+    campaign_list: DataFrame | None = None,
 ) -> DataFrame:
     """Day x campaign x platform grid of member and watch measures.
 
@@ -246,13 +261,24 @@ def campaign_daily(
     undiscounted payments (conversions), and viewers, seconds and events.
     Averages divide by measured viewers only. The per-day anchors sit on the
     ``Unknown`` row and are null on days the watch source has no rows; the
-    period platform split is given on the last day only.
+    period platform split is given on the last day only. ``campaign_list``
+    (campaign, campaign_detail) fixes the grid's campaigns; by default they
+    are the members' campaigns.
+
+    Member counts come from one union of dated events (+1 at interval
+    starts, -1 after interval ends, events before the period folded onto
+    its first day), one aggregate and one running-sum window; watchers'
+    rows move their share off the ``Unknown`` row through a window over the
+    day's five platform rows.
     """
     spark = members.sparkSession
-    days = spark.range(1).select(F.explode(F.sequence(lit_date(start), lit_date(end))).alias("day"))
-    camps = members.select("campaign", "campaign_detail").distinct()
+    p0, p1 = lit_date(start), lit_date(end)
+    days = spark.range(1).select(F.explode(F.sequence(p0, p1)).alias("day"))
+    source = campaign_list if campaign_list is not None else members
+    camps = source.select("campaign", "campaign_detail").distinct()
     spine = camps.crossJoin(F.broadcast(days))
     plats = spark.createDataFrame([(p,) for p in PLATFORMS], "platform string")
+    keys3 = ["campaign", "campaign_detail", "day"]
 
     m = members.select(
         *MEMBER_KEY,
@@ -260,61 +286,73 @@ def campaign_daily(
         utc_date("valid_until").alias("v"),
         F.col("status").isin(*LIFECYCLE_STATUSES).alias("is_lifecycle"),
         F.col("status").isin(*CHURNED_STATUSES).alias("is_lapsed"),
-    ).filter(F.col("s") <= lit_date(end))
-    p0, p1 = lit_date(start), lit_date(end)
-
-    def ev(df, day: Column, delta: int):
-        return df.select("campaign", "campaign_detail", day.alias("day"), F.lit(delta).alias("delta"))
-
-    used_ev = ev(m, F.col("s"), 1)
-    act = m.filter(F.col("is_lifecycle") & (F.col("s") <= F.col("v")) & (F.col("v") >= p0))
-    active_ev = ev(act, F.col("s"), 1).unionByName(ev(act.filter(F.col("v") < p1), F.date_add("v", 1), -1))
-    churn_ev = ev(m.filter(F.col("is_lapsed") & (F.greatest("s", "v") <= p1)), F.greatest("s", "v"), 1)
-    totals = (
-        _running_counts(spine, used_ev, "total_used_users")
-        .join(_running_counts(spine, active_ev, "active_subscribers"), ["campaign", "campaign_detail", "day"])
-        .join(_running_counts(spine, churn_ev, "churn_users"), ["campaign", "campaign_detail", "day"])
-    )
-    new_tot = m.filter(F.col("s").between(p0, p1)).groupBy("campaign", "campaign_detail", F.col("s").alias("day")).agg(
-        F.count(F.lit(1)).alias("new_subscribers")
-    )
+    ).filter(F.col("s") <= p1)
     conv = conversions.select(*MEMBER_KEY, utc_date("conversion_created_at").alias("day")).filter(
         F.col("day").between(p0, p1)
     )
-    conv_tot = conv.groupBy("campaign", "campaign_detail", "day").agg(F.count(F.lit(1)).alias("conversions"))
 
-    # Watchers: per member-day platform, and how they move counts off Unknown.
-    mwd = _member_watch_days(members, watch, start, end)
+    def ev(day: Column, measure: str, delta: int = 1) -> Column:
+        return F.struct(day.alias("day"), *[F.lit(delta if k == measure else 0).alias(k) for k in MEMBER_MEASURES])
+
+    s_, v_ = F.col("s"), F.col("v")
+    active = F.col("is_lifecycle") & (s_ <= v_) & (v_ >= p0)
+    member_events = m.select(
+        "campaign", "campaign_detail",
+        F.explode(F.array_compact(F.array(
+            ev(s_, "d_used"),
+            F.when(active, ev(s_, "d_active")),
+            F.when(active & (v_ < p1), ev(F.date_add(v_, 1), "d_active", -1)),
+            F.when(F.col("is_lapsed") & (F.greatest(s_, v_) <= p1), ev(F.greatest(s_, v_), "d_churn")),
+            F.when(s_.between(p0, p1), ev(s_, "new_subscribers")),
+        ))).alias("e"),
+    ).select("campaign", "campaign_detail", "e.*")
+    conv_events = conv.select("campaign", "campaign_detail", ev(F.col("day"), "conversions").alias("e")).select(
+        "campaign", "campaign_detail", "e.*"
+    )
+    events = (
+        member_events.unionByName(conv_events)
+        .withColumn("day", F.greatest("day", p0))
+        .groupBy(*keys3)
+        .agg(*[F.sum(k).alias(k) for k in MEMBER_MEASURES])
+    )
+    run = Window.partitionBy("campaign", "campaign_detail").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    totals = spine.join(events, keys3, "left").select(
+        *keys3,
+        F.sum(F.coalesce("d_used", F.lit(0))).over(run).alias("t_used"),
+        F.sum(F.coalesce("d_active", F.lit(0))).over(run).alias("t_active"),
+        F.sum(F.coalesce("d_churn", F.lit(0))).over(run).alias("t_churn"),
+        F.coalesce("new_subscribers", F.lit(0)).alias("t_new"),
+        F.coalesce("conversions", F.lit(0)).alias("t_conv"),
+    )
+
+    # Watchers: per member-day platform and what it moves off Unknown.
+    member_cols = members.select(
+        *MEMBER_KEY, "campaign_start_date",
+        utc_date("valid_until").alias("v"),
+        F.col("status").isin(*LIFECYCLE_STATUSES).alias("is_lifecycle"),
+        F.col("status").isin(*CHURNED_STATUSES).alias("is_lapsed"),
+    )
+    mwd = _member_watch_days(member_cols, watch, start, end, ("campaign_start_date", "v", "is_lifecycle", "is_lapsed"))
     flagged = (
-        mwd.join(m, MEMBER_KEY)
-        .join(conv.withColumn("_conv", F.lit(True)), MEMBER_KEY + ["day"], "left")
+        mwd.join(conv.withColumn("_conv", F.lit(True)), MEMBER_KEY + ["day"], "left")
         .select(
-            "campaign", "campaign_detail", "day", "platform", "watch_time", "events", "measured", "user_id",
-            (F.col("s") == F.col("day")).alias("is_new"),
+            *keys3, "platform", "watch_time", "events", "measured",
+            (F.col("campaign_start_date") == F.col("day")).alias("is_new"),
             (F.col("is_lifecycle") & (F.col("day") <= F.col("v"))).alias("is_active"),
             (F.col("is_lapsed") & (F.col("v") <= F.col("day"))).alias("is_churned"),
             F.coalesce("_conv", F.lit(False)).alias("is_conv"),
         )
     )
-    by_plat = flagged.groupBy("campaign", "campaign_detail", "day", "platform").agg(
+    by_plat = flagged.groupBy(*keys3, "platform").agg(
         F.count(F.lit(1)).alias("w_used"),
         F.count(F.when(F.col("is_new"), 1)).alias("w_new"),
         F.count(F.when(F.col("is_active"), 1)).alias("w_active"),
         F.count(F.when(F.col("is_churned"), 1)).alias("w_churn"),
         F.count(F.when(F.col("is_conv"), 1)).alias("w_conv"),
-        F.count(F.lit(1)).alias("unique_watchers"),
         F.sum("watch_time").alias("total_watch_time"),
         F.sum("events").alias("daily_watches"),
         F.count(F.when(F.col("measured"), 1)).alias("measured_watchers"),
     )
-    known = by_plat.filter(F.col("platform") != "Unknown").groupBy("campaign", "campaign_detail", "day").agg(
-        *[F.sum(c).alias(f"k_{c}") for c in ("w_used", "w_new", "w_active", "w_churn", "w_conv")]
-    )
-    daily_watch = by_plat.groupBy("campaign", "campaign_detail", "day").agg(
-        F.sum("unique_watchers").alias("daily_unique_watchers"),
-        F.sum("measured_watchers").alias("daily_measured_watchers"),
-        F.sum("total_watch_time").alias("daily_total_watch_time"),
-    )
     period_plat = (
         mwd.groupBy(*MEMBER_KEY, "platform")
         .agg(F.sum("watch_time").alias("sec"), F.sum("events").alias("events"))
@@ -331,44 +369,47 @@ def campaign_daily(
         F.count("watch_time_second").alias("streaming_source_measured_rows"),
     )
 
-    grid = spine.crossJoin(F.broadcast(plats))
-    keys3 = ["campaign", "campaign_detail", "day"]
     g = (
-        grid.join(totals, keys3, "left")
-        .join(new_tot, keys3, "left")
-        .join(conv_tot, keys3, "left")
-        .join(known, keys3, "left")
+        spine.crossJoin(F.broadcast(plats))
+        .join(totals, keys3, "left")
         .join(by_plat, keys3 + ["platform"], "left")
-        .join(daily_watch, keys3, "left")
         .join(period_plat, ["campaign", "campaign_detail", "platform"], "left")
         .join(F.broadcast(coverage), "day", "left")
     )
     unknown = F.col("platform") == "Unknown"
+    day_w = Window.partitionBy(*keys3)
+
+    def day_sum(c: str, known_only: bool) -> Column:
+        v = F.coalesce(F.col(c), F.lit(0))
+        return F.sum(F.when(~unknown, v).otherwise(F.lit(0)) if known_only else v).over(day_w)
 
-    def split(total: str, known_col: str, watched_col: str) -> Column:
-        on_unknown = F.coalesce(F.col(total), F.lit(0)) - F.coalesce(F.col(known_col), F.lit(0))
-        return F.when(unknown, on_unknown).otherwise(F.coalesce(F.col(watched_col), F.lit(0))).cast("long")
+    def split(total: str, watched: str) -> Column:
+        on_unknown = F.coalesce(F.col(total), F.lit(0)) - day_sum(watched, True)
+        return F.when(unknown, on_unknown).otherwise(F.coalesce(F.col(watched), F.lit(0))).cast("long")
 
+    watchers = F.coalesce("w_used", F.lit(0))
+    day_watchers = day_sum("w_used", False)
+    day_measured = F.sum(F.col("measured_watchers")).over(day_w)
+    day_time = F.sum(F.coalesce("total_watch_time", F.lit(0.0))).over(day_w)
     anchor_on = unknown & F.col("streaming_source_event_rows").isNotNull()
     return g.select(
         "day", "campaign", "campaign_detail", "platform",
-        split("total_used_users", "k_w_used", "w_used").alias("total_used_users"),
-        split("new_subscribers", "k_w_new", "w_new").alias("new_subscribers"),
-        split("active_subscribers", "k_w_active", "w_active").alias("active_subscribers"),
-        split("churn_users", "k_w_churn", "w_churn").alias("churn_users"),
-        split("conversions", "k_w_conv", "w_conv").alias("conversions"),
-        F.coalesce("unique_watchers", F.lit(0)).cast("long").alias("unique_watchers"),
+        split("t_used", "w_used").alias("total_used_users"),
+        split("t_new", "w_new").alias("new_subscribers"),
+        split("t_active", "w_active").alias("active_subscribers"),
+        split("t_churn", "w_churn").alias("churn_users"),
+        split("t_conv", "w_conv").alias("conversions"),
+        watchers.cast("long").alias("unique_watchers"),
         F.coalesce("total_watch_time", F.lit(0.0)).alias("total_watch_time"),
         F.coalesce("daily_watches", F.lit(0)).cast("long").alias("daily_watches"),
         F.col("measured_watchers").cast("long").alias("measured_watchers"),
         F.try_divide("total_watch_time", F.nullif("measured_watchers", F.lit(0))).alias("avg_user_watch_time"),
         F.when(F.col("day") == p1, F.coalesce("selected_period_platform_users", F.lit(0))).cast("long")
         .alias("selected_period_platform_users"),
-        F.when(anchor_on, F.coalesce("daily_unique_watchers", F.lit(0))).cast("long").alias("daily_unique_watchers_anchor"),
-        F.when(anchor_on, F.col("daily_measured_watchers")).cast("long").alias("daily_measured_watchers_anchor"),
-        F.when(anchor_on, F.coalesce("daily_total_watch_time", F.lit(0.0))).alias("daily_total_watch_time_anchor"),
-        F.when(anchor_on, F.try_divide("daily_total_watch_time", F.nullif("daily_measured_watchers", F.lit(0))))
-        .alias("daily_avg_user_watch_time_anchor"),
+        F.when(anchor_on, day_watchers).cast("long").alias("daily_unique_watchers_anchor"),
+        F.when(anchor_on, day_measured).cast("long").alias("daily_measured_watchers_anchor"),
+        F.when(anchor_on, day_time).alias("daily_total_watch_time_anchor"),
+        F.when(anchor_on, F.try_divide(day_time, F.nullif(day_measured, F.lit(0)))).alias("daily_avg_user_watch_time_anchor"),
         F.col("streaming_source_event_rows").isNotNull().alias("streaming_data_available"),
         F.coalesce("streaming_source_event_rows", F.lit(0)).cast("long").alias("streaming_source_event_rows"),
         F.coalesce("streaming_source_measured_rows", F.lit(0)).cast("long").alias("streaming_source_measured_rows"),
@@ -581,8 +622,12 @@ def campaign_conversions_job(spark: SparkSession, tables_dir: str, end: str = "2
 
 def campaign_daily_job(spark: SparkSession, tables_dir: str, start: str = "2025-11-01", end: str = "2026-01-31") -> DataFrame:
     t = _t(spark, tables_dir)
-    members = members_of(t, end)
-    return campaign_daily(members, campaign_conversions(members, t.sub_log), t.watch_log, start, end)
+    pm = campaign_map(t.promo_defs)
+    # Members feed four branches of the grid; they are written once to the
+    # shared checkpoint folder instead of being recomputed by each branch.
+    checkpoint_dir(spark)
+    members = campaign_membership(t.sub_log, t.user_docs, pm, end).checkpoint()
+    return campaign_daily(members, campaign_conversions(members, t.sub_log), t.watch_log, start, end, pm)
 
 
 def campaign_daily_cumulative_job(
