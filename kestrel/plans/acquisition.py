@@ -3,7 +3,7 @@ acquisition cost and LTV/CAC reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import lit_date
@@ -81,25 +81,35 @@ def classify_touches(touches: DataFrame) -> DataFrame:
     )
 
 
-def last_touch_attribution(cohorts: DataFrame, touches: DataFrame, days: int = 30) -> DataFrame:
+def last_touch_attribution(
+    cohorts: DataFrame, touches: DataFrame, days: int = 30, keep_unmatched: bool = False, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Latest paid ad touch 0..days before each payer's first payment.
 
     The join is an equi join on user with a residual day-range predicate;
-    adaptive execution splits a user with very many touches.
+    adaptive execution splits a user with very many touches. With
+    ``keep_unmatched`` every payer is kept, with null touch columns when no
+    touch qualifies; ``carry`` names cohort columns passed through.
     """
     ct = classify_touches(touches).filter(F.col("is_paid") & F.col("channel").isin(*AD_CHANNELS))
-    c = cohorts.select("user_id", "first_paid_date")
-    cand = c.join(ct, "user_id").withColumn("days_before", F.datediff("first_paid_date", "touch_date").cast("long"))
-    cand = cand.filter(F.col("days_before").between(0, days))
+    c = cohorts.select("user_id", "first_paid_date", *carry)
+    days_before = F.datediff(c["first_paid_date"], ct["touch_date"])
+    cond = (c["user_id"] == ct["user_id"]) & days_before.between(0, days)
+    cand = c.join(ct, cond, "left" if keep_unmatched else "inner").select(
+        c["*"], *[ct[x] for x in ("channel", "touch_date", "source", "medium", "campaign")],
+        days_before.cast("long").alias("days_before"),
+    )
     order = [
-        F.col("touch_date").desc(),
+        F.col("touch_date").desc_nulls_last(),
         F.when(F.col("medium").isin(*PREFERRED_MEDIA), 0).otherwise(1).asc(),
         F.col("channel").asc(),
         F.col("source").asc(),
         F.col("campaign").asc(),
     ]
     best = latest_per_key(cand, ["user_id"], order)
-    return best.select("user_id", "first_paid_date", "channel", "touch_date", "source", "medium", "campaign", "days_before")
+    return best.select(
+        "user_id", "first_paid_date", "channel", "touch_date", "source", "medium", "campaign", "days_before", *carry
+    )
 
 
 def unified_spend(gads: DataFrame, meta: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -223,28 +233,47 @@ def cac_monthly(
 
     m0 = min(dt.date.fromisoformat(start).replace(day=1), add_months(em, -9))
     cohorts = first_paid_cohorts(payments, end)
-    attributed = last_touch_attribution(cohorts, touches).join(cohorts.select("user_id", "ltv_3m"), "user_id")
-    attributed = attributed.withColumn("month", F.trunc("first_paid_date", "month"))
-    per_ch = attributed.groupBy("month", "channel").agg(
-        F.count(F.lit(1)).alias("users"), F.sum("ltv_3m").alias("ltv_sum")
+    # One attribution pass keeps every payer (channel null when unattributed);
+    # one grouping-sets aggregate gives users per channel, all-channel users
+    # and payers per month.
+    best = last_touch_attribution(cohorts, touches, keep_unmatched=True, carry=("cohort_month", "ltv_3m"))
+    agg = best.groupingSets([["cohort_month", "channel"], ["cohort_month"]], "cohort_month", "channel").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("ltv_3m").alias("ltv"),
+        F.count("channel").alias("n_attr"),
+        F.sum(F.when(F.col("channel").isNotNull(), F.col("ltv_3m"))).alias("ltv_attr"),
+        F.grouping_id().alias("gid"),
+    )
+    per_month = Window.partitionBy("cohort_month")
+    users = (
+        agg.withColumn("payers", F.max(F.when(F.col("gid") == 1, F.col("n"))).over(per_month))
+        .filter((F.col("gid") == 1) | F.col("channel").isNotNull())
+        .select(
+            F.col("cohort_month").alias("month"),
+            F.when(F.col("gid") == 1, F.lit("all_channels")).otherwise(F.col("channel")).alias("channel"),
+            F.when(F.col("gid") == 1, F.col("n_attr")).otherwise(F.col("n")).alias("users"),
+            F.when(F.col("gid") == 1, F.col("ltv_attr")).otherwise(F.col("ltv")).alias("ltv_sum"),
+            "payers",
+        )
     )
-    per_all = attributed.groupBy("month").agg(F.count(F.lit(1)).alias("users"), F.sum("ltv_3m").alias("ltv_sum")).withColumn(
-        "channel", F.lit("all_channels")
+    ch = _first_match(F.lower(F.trim(F.col("channel"))), SPEND_CHANNEL_PATTERNS)
+    sp = (
+        spend.withColumn("channel", ch)
+        .filter(F.col("channel").isNotNull() & F.col("month").between(lit_date(m0.isoformat()), lit_date(em.isoformat())))
+        .groupingSets([["month", "channel"], ["month"]], "month", "channel")
+        .agg(F.sum("spend_tl").alias("spend_try"), F.grouping_id().alias("gid"))
+        .select("month", F.when(F.col("gid") == 1, F.lit("all_channels")).otherwise(F.col("channel")).alias("channel"), "spend_try")
     )
-    users = per_ch.unionByName(per_all)
-    sp = spend_by_month_channel(spend).filter(F.col("month").between(lit_date(m0.isoformat()), lit_date(em.isoformat())))
-    sp_all = sp.groupBy("month").agg(F.sum("spend_try").alias("spend_try")).withColumn("channel", F.lit("all_channels"))
-    sp = sp.unionByName(sp_all)
-    payers = cohorts.groupBy(F.col("cohort_month").alias("month")).agg(F.count(F.lit(1)).alias("payers"))
+    payers = users.select("month", "payers").distinct()
     mature = F.add_months(F.last_day("month"), 3) <= lit_date(end)
     monthly = (
-        sp.join(users, ["month", "channel"], "left")
+        sp.join(users.drop("payers"), ["month", "channel"], "left")
         .join(payers, "month", "left")
         .withColumn("users", F.coalesce("users", F.lit(0)).cast("long"))
         .withColumn("is_mature", mature)
     )
 
-    def finish(df, scope):
+    def finish(df):
         cac = F.when(F.col("users") > 0, F.col("spend_try") / F.col("users"))
         ltv = F.when(F.col("is_mature") & (F.col("users") > 0), F.col("ltv_sum") / F.col("users"))
         status = (
@@ -254,7 +283,7 @@ def cac_monthly(
             .otherwise("spend_yok_user_yok")
         )
         return df.select(
-            F.lit(scope).alias("scope"),
+            "scope",
             "month",
             "channel",
             "spend_try",
@@ -266,19 +295,31 @@ def cac_monthly(
             status.alias("status"),
         )
 
-    period = (
-        monthly.filter(F.col("is_mature"))
-        .groupBy("channel")
-        .agg(
-            F.sum("spend_try").alias("spend_try"),
-            F.sum("users").cast("long").alias("users"),
-            F.sum("ltv_sum").alias("ltv_sum"),
-            F.sum("payers").alias("payers"),
-        )
-        .withColumn("month", lit_date(em.isoformat()))
-        .withColumn("is_mature", F.lit(True))
+    # Monthly rows and the mature-period totals per channel in one pass.
+    mat = F.col("is_mature")
+    both = monthly.groupingSets([["month", "channel"], ["channel"]], "month", "channel").agg(
+        F.sum("spend_try").alias("spend_all"), F.sum(F.when(mat, F.col("spend_try"))).alias("spend_mature"),
+        F.sum("users").alias("users_all"), F.sum(F.when(mat, F.col("users"))).alias("users_mature"),
+        F.sum("ltv_sum").alias("ltv_all"), F.sum(F.when(mat, F.col("ltv_sum"))).alias("ltv_mature"),
+        F.sum("payers").alias("payers_all"), F.sum(F.when(mat, F.col("payers"))).alias("payers_mature"),
+        F.max(mat.cast("int")).alias("mature_any"), F.count(F.lit(1)).alias("rows"), F.grouping_id().alias("gid"),
+    )
+    period_row = F.col("gid") == 2  # grouped by channel only (month rolled up)
+
+    def pick(name: str) -> Column:
+        return F.when(period_row, F.col(f"{name}_mature")).otherwise(F.col(f"{name}_all"))
+
+    unified = both.filter(~period_row | (F.col("mature_any") == 1)).select(
+        F.when(period_row, F.lit("selected_period")).otherwise(F.lit("monthly")).alias("scope"),
+        F.when(period_row, lit_date(em.isoformat())).otherwise(F.col("month")).alias("month"),
+        "channel",
+        pick("spend").alias("spend_try"),
+        F.coalesce(pick("users"), F.lit(0)).cast("long").alias("users"),
+        pick("ltv").alias("ltv_sum"),
+        pick("payers").alias("payers"),
+        F.when(period_row, F.lit(True)).otherwise(F.col("mature_any") == 1).alias("is_mature"),
     )
-    return finish(monthly, "monthly").unionByName(finish(period, "selected_period"))
+    return finish(unified)
 
 
 def ltv_cac_monthly(payments: DataFrame, spend: DataFrame, end: str = "2025-09-30") -> DataFrame:
