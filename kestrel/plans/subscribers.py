@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import lit_date, lit_ts, local_date, norm, utc_date
-from kestrel.operators.core import clipped_days, latest_per_key, month_spine
+from kestrel.operators.core import latest_per_key, month_spine
 from kestrel.session import prepare
 from kestrel.sources.tables import Tables
 
@@ -142,70 +142,101 @@ def trial_conversion_monthly(subs: DataFrame, start: str = "2025-01-01", end: st
     )
 
 
-def state_days(subs: DataFrame, start: str, end: str) -> DataFrame:
-    """Each user's state on every local day of ``[start, end]``.
+def state_intervals(subs: DataFrame, start: str, end: str) -> DataFrame:
+    """Each user's states as local-day intervals ``[lo, hi]`` inside
+    ``[start, end]``.
 
     A row becomes the state at the end of the local day it was loaded and
-    stays so until a newer row is loaded on a later day.
+    stays so until a newer row is loaded on a later day. The per-user window
+    runs over at most one row per load day.
     """
     rows = subs.filter(F.col("user_id").isNotNull()).withColumn("load_day", local_date("inserted_date"))
     daily = latest_per_key(rows, ["user_id", "load_day"], kpi_state_order())
     w = Window.partitionBy("user_id").orderBy("load_day")
     iv = daily.withColumn("_next", F.lead("load_day").over(w))
-    last = F.coalesce(F.date_sub(F.col("_next"), 1), lit_date(end))
-    return clipped_days(iv, F.col("load_day"), last, start, end, "date").drop("_next", "load_day")
+    lo = F.greatest(F.col("load_day"), lit_date(start))
+    hi = F.least(F.coalesce(F.date_sub(F.col("_next"), 1), lit_date(end)), lit_date(end))
+    return iv.withColumn("lo", lo).withColumn("hi", hi).filter(F.col("lo") <= F.col("hi")).drop("_next")
+
+
+# Metrics counted as stocks (a user counts on every day of an interval) and
+# as points (a user counts on single days).
+STOCK_METRICS = (1, 2, 5, 8, 10)
 
 
 def kpi_series(subs: DataFrame, start: str, end: str) -> DataFrame:
     """The ten daily metrics for every local day of ``[start, end]``, long form.
 
-    Every state-day row is scored against all ten conditions in one
-    aggregate per day; the result is unpivoted and zero-filled.
+    Each state interval turns into a few dated events: stock metrics add 1
+    where their sub-interval starts and take it away the day after it ends,
+    and are summed cumulatively over the days; point metrics (created that
+    day, trial or promotion started that day, promotion running) add 1 on
+    each of their days. A user has one state per day, so no user is
+    counted twice. The work grows with state changes, not with users x days.
     """
-    sd = state_days(subs, start, end)
-    d = F.col("date")
+    iv = state_intervals(subs, start, end)
+    lo, hi = F.col("lo"), F.col("hi")
     st = F.col("status")
     created = local_date("created_at")
     paid = st.isin("ACTIVE", "CANCELED") & F.col("subscription_plan_id").isNotNull()
-    has_promo = F.exists(F.coalesce(F.col("applied_promotions"), F.array()), lambda p: p["promotionId"].isNotNull())
+    promos = F.coalesce(F.col("applied_promotions"), F.array())
+    has_promo = F.exists(promos, lambda p: p["promotionId"].isNotNull())
     ts, te = local_date("free_trial_start_date"), local_date("free_trial_end_date")
-    trial7 = F.datediff(te, ts) == 7
+    trial7 = F.coalesce(F.datediff(te, ts) == 7, F.lit(False))
     promo7 = F.filter(
-        F.coalesce(F.col("applied_promotions"), F.array()),
+        promos,
         lambda p: p["applyDate"].isNotNull()
         & F.exists(F.coalesce(p["benefits"], F.array()), lambda b: b["freePremiumByDay"] == 7),
     )
-    promo_started = F.exists(promo7, lambda p: local_date(p["applyDate"]) == d)
-    promo_running = F.exists(
-        promo7, lambda p: (local_date(p["applyDate"]) <= d) & (d <= F.date_add(local_date(p["applyDate"]), 7))
+    apply_days = F.transform(promo7, lambda p: local_date(p["applyDate"]))
+
+    def stock(n: int, cond: Column, a: Column, b: Column) -> list[Column]:
+        # GREATEST and LEAST skip nulls, so a missing bound must switch the interval off.
+        x, y = F.greatest(lo, a), F.least(hi, b)
+        on = F.coalesce(cond & a.isNotNull() & b.isNotNull() & (x <= y), F.lit(False))
+        return [
+            F.when(on, F.struct(F.lit(n).alias("rownum"), x.alias("day"), F.lit(1).alias("delta"))),
+            F.when(on & (y < lit_date(end)), F.struct(F.lit(n).alias("rownum"), F.date_add(y, 1).alias("day"), F.lit(-1).alias("delta"))),
+        ]
+
+    def point(n: int, cond: Column, d: Column) -> Column:
+        on = F.coalesce(cond, F.lit(False)) & d.between(lo, hi)
+        return F.when(on, F.struct(F.lit(n).alias("rownum"), d.alias("day"), F.lit(1).alias("delta")))
+
+    def points(n: int, days: Column) -> Column:
+        inside = F.array_distinct(F.filter(days, lambda d: d.between(lo, hi)))
+        return F.transform(inside, lambda d: F.struct(F.lit(n).alias("rownum"), d.alias("day"), F.lit(1).alias("delta")))
+
+    running_days = F.flatten(F.transform(apply_days, lambda a: F.sequence(a, F.date_add(a, 7))))
+    single = F.array(
+        *stock(1, paid, lo, hi),
+        *stock(2, paid & has_promo, lo, hi),
+        point(3, st == "ACTIVE", created),
+        point(4, st.isin("EXPIRED", "ON_HOLD"), created),
+        *stock(5, st == "IN_GRACE", lo, local_date("grace_until")),
+        point(6, trial7, ts),
+        *stock(8, trial7, ts, te),
+        *stock(10, st == "ACTIVE", created, F.date_add(created, 7)),
+    )
+    events = F.concat(
+        F.array_compact(single),
+        points(7, apply_days),
+        points(9, F.coalesce(running_days, F.array().cast("array<date>"))),
     )
-    conds = {
-        1: paid,
-        2: paid & has_promo,
-        3: (st == "ACTIVE") & (created == d),
-        4: st.isin("EXPIRED", "ON_HOLD") & (created == d),
-        5: (st == "IN_GRACE") & (local_date("grace_until") >= d),
-        6: trial7 & (ts == d),
-        7: promo_started,
-        8: trial7 & (ts <= d) & (d <= te),
-        9: promo_running,
-        10: (st == "ACTIVE") & created.between(F.date_sub(d, 7), d),
-    }
-    agg = sd.groupBy("date").agg(
-        *[F.count(F.when(conds[n], F.col("user_id"))).alias(f"m{n}") for n, _ in KPI_METRICS]
+    per_day = (
+        iv.select(F.explode(events).alias("e"))
+        .groupBy(F.col("e.rownum").cast("long").alias("rownum"), F.col("e.day").alias("date"))
+        .agg(F.sum("e.delta").alias("delta"))
     )
     spark = subs.sparkSession
     metrics = spark.createDataFrame(KPI_METRICS, "rownum long, metric string")
     days = spark.range(1).select(F.explode(F.sequence(lit_date(start), lit_date(end))).alias("date"))
     grid = days.crossJoin(F.broadcast(metrics))
-    long = agg.select(
-        "date",
-        F.explode(
-            F.array(*[F.struct(F.lit(n).cast("long").alias("rownum"), F.col(f"m{n}").alias("value")) for n, _ in KPI_METRICS])
-        ).alias("kv"),
-    ).select("date", "kv.rownum", "kv.value")
-    return grid.join(long, ["date", "rownum"], "left").select(
-        "date", "metric", "rownum", F.coalesce("value", F.lit(0)).cast("long").alias("value")
+    run = Window.partitionBy("rownum").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    d = F.coalesce(F.col("delta"), F.lit(0))
+    value = F.when(F.col("rownum").isin(*STOCK_METRICS), F.sum(d).over(run)).otherwise(d)
+    return grid.join(per_day, ["date", "rownum"], "left").select(
+        "date", "metric", "rownum", value.cast("long").alias("value")
     )
 
 
