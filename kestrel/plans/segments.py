@@ -265,3 +265,14 @@ def never_watched_weekly_segments_job(spark: SparkSession, tables_dir: str) -> D
 def crm_user_attribute_push_job(spark: SparkSession, tables_dir: str, day: str = "2026-01-15") -> DataFrame:
     t = _t(spark, tables_dir)
     return crm_user_attribute_push(t.sub_log, t.user_docs, day)
+
+
+def segment_changes(history: DataFrame, start: str | None = None, end: str | None = None, load_date: str | None = None) -> DataFrame:
+    """Current history rows to push downstream: those opened in the
+    half-open interval ``[start, end)``, or those stamped on ``load_date``."""
+    cur = history.filter(F.col("is_current"))
+    if load_date is not None:
+        return cur.filter(F.to_date("last_seen_snapshot_ts") == lit_date(load_date))
+    if start is None or end is None:
+        raise ValueError("give start and end, or load_date")
+    return cur.filter((F.col("effective_start_ts") >= F.to_timestamp(F.lit(start))) & (F.col("effective_start_ts") < F.to_timestamp(F.lit(end))))

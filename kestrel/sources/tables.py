@@ -29,3 +29,12 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return load(self.spark, self.dir, name)
+
+
+def scan_date_shards(spark: SparkSession, root: str, start: str, end: str, column: str = "event_date") -> DataFrame:
+    """Rows of a day-partitioned table (``<root>/<column>=yyyy-MM-dd/``) in
+    ``[start, end]``. The filter is on the partition column, so only the
+    folders of those days are listed and read."""
+    from pyspark.sql import functions as F
+
+    return spark.read.parquet(root).filter(F.col(column).between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
