@@ -193,3 +193,76 @@ def monthly_growth_engagement_job(spark: SparkSession, tables_dir: str) -> DataF
 def current_subscription_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return current_subscription_state(t.sub_log, t.user_docs)
+
+
+def payment_retry_outcomes(subs: DataFrame, start: str = "2025-01-01", end: str = "2025-12-31") -> DataFrame:
+    """Grace and hold episodes by payment option, and how many a later
+    payment recovered.
+
+    An episode is a distinct (user, status, creation) log row in IN_GRACE or
+    ON_HOLD created in ``[start, end]``; its deadline is the grace or hold end,
+    falling back to the other and then to ``valid_until``. It is recovered by
+    the user's first ACTIVE row with a positive amount created after the
+    episode began, if that comes by the deadline.
+
+    The first later payment is found without pairing every episode with
+    every payment of its user: payments of the episode's own UTC day come
+    from an equi join on (user, day); later days come from each user's first
+    payment per day, carried backwards by a per-user window over days, whose
+    size is bounded by the calendar.
+    """
+    s, e = lit_date(start), lit_date(end)
+    ep = (
+        subs.filter(
+            F.col("user_id").isNotNull() & F.col("status").isin("IN_GRACE", "ON_HOLD") & utc_date("created_at").between(s, e)
+        )
+        .withColumn("deadline", active_end())
+        .select(
+            "user_id", "status", F.col("created_at").alias("began"), "deadline",
+            F.coalesce(norm("payment_option"), F.lit("UNKNOWN")).alias("payment_option"),
+        )
+        .dropDuplicates(["user_id", "status", "began"])
+        .withColumn("day", utc_date("began"))
+    )
+    pay = subs.filter(
+        F.col("user_id").isNotNull() & (F.col("status") == "ACTIVE") & (F.col("amount") > 0)
+    ).select("user_id", F.col("created_at").alias("paid_at"), utc_date("created_at").alias("day"))
+    same_day = (
+        ep.select("user_id", "status", "began", "day")
+        .join(pay, ["user_id", "day"])
+        .filter(F.col("paid_at") > F.col("began"))
+        .groupBy("user_id", "status", "began")
+        .agg(F.min("paid_at").alias("same_day_paid"))
+    )
+    daily_first = pay.groupBy("user_id", "day").agg(F.min("paid_at").alias("first_paid"))
+    # Payment days sort before episodes of the same day, so the rows after an
+    # episode hold only payments of later days.
+    timeline = daily_first.select(
+        "user_id", "day", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("status"),
+        F.lit(None).cast("timestamp").alias("began"), "first_paid",
+    ).unionByName(
+        ep.select("user_id", "day", F.lit(1).alias("kind"), "status", "began", F.lit(None).cast("timestamp").alias("first_paid"))
+    )
+    following = Window.partitionBy("user_id").orderBy("day", "kind").rowsBetween(1, Window.unboundedFollowing)
+    next_day = (
+        timeline.withColumn("next_day_paid", F.first("first_paid", ignorenulls=True).over(following))
+        .filter(F.col("kind") == 1)
+        .select("user_id", "status", "began", "next_day_paid")
+    )
+    res = (
+        ep.join(same_day, ["user_id", "status", "began"], "left")
+        .join(next_day, ["user_id", "status", "began"], "left")
+        .withColumn("recovered_at", F.coalesce("same_day_paid", "next_day_paid"))
+        .withColumn("recovered", F.coalesce(F.col("recovered_at") <= F.col("deadline"), F.lit(False)))
+    )
+    days_to = F.when(F.col("recovered"), (F.unix_seconds("recovered_at") - F.unix_seconds("began")) / 86400.0)
+    return res.groupBy("payment_option", "status").agg(
+        F.count(F.lit(1)).alias("episodes"),
+        F.count(F.when(F.col("recovered"), 1)).alias("recovered"),
+        F.try_divide(F.count(F.when(F.col("recovered"), 1)).cast("double"), F.count(F.lit(1)).cast("double")).alias("recovery_rate"),
+        F.avg(days_to).alias("avg_days_to_recover"),
+    )
+
+
+def payment_retry_outcomes_job(spark: SparkSession, tables_dir: str, start: str = "2025-01-01", end: str = "2025-12-31") -> DataFrame:
+    return payment_retry_outcomes(_t(spark, tables_dir).sub_log, start, end)
