@@ -599,6 +599,33 @@ def campaign_daily_cumulative(
     )
 
 
+def campaign_retention_curves(members: DataFrame, end: str, horizons: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
+    """Share of campaign members still entitled ``k`` days after their
+    campaign start, by campaign and start month, for each horizon ``k``.
+
+    Entitlement is the member's current validity (the log's latest renewal
+    extends it). A member counts towards a horizon only once that horizon
+    has passed by ``end``, so recent starts do not read as churn.
+    """
+    e = lit_date(end)
+    m = members.filter(F.col("campaign_start_date").isNotNull()).select(
+        "campaign", "campaign_detail", F.trunc("campaign_start_date", "month").alias("start_month"),
+        "campaign_start_date", utc_date("valid_until").alias("v"),
+    )
+    aggs = [F.count(F.lit(1)).alias("members")]
+    for k in horizons:
+        due = F.date_add("campaign_start_date", k) <= e
+        kept = due & F.coalesce(F.col("v") >= F.date_add("campaign_start_date", k), F.lit(False))
+        aggs.append(F.count(F.when(due, 1)).alias(f"due_{k}d"))
+        aggs.append(F.count(F.when(kept, 1)).alias(f"retained_{k}d"))
+    out = m.groupBy("campaign", "campaign_detail", "start_month").agg(*aggs)
+    for k in horizons:
+        out = out.withColumn(
+            f"retention_{k}d", F.try_divide(F.col(f"retained_{k}d").cast("double"), F.col(f"due_{k}d").cast("double"))
+        )
+    return out
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -640,3 +667,7 @@ def campaign_daily_cumulative_job(
 def promotion_snapshot_job(spark: SparkSession, tables_dir: str, start: str = "2025-11-01", end: str = "2026-01-31") -> DataFrame:
     t = _t(spark, tables_dir)
     return promotion_snapshot(t.sub_log, t.promo_defs, t.watch_log, start, end)
+
+
+def campaign_retention_curves_job(spark: SparkSession, tables_dir: str, end: str = "2026-01-31") -> DataFrame:
+    return campaign_retention_curves(members_of(_t(spark, tables_dir), end), end)

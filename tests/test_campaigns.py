@@ -125,3 +125,29 @@ def test_campaign_daily_matches_brute_force(parts):
     n_days = (d1 - d0).days + 1
     n_camps = members[["campaign", "campaign_detail"]].drop_duplicates().shape[0]
     assert len(grid) == n_days * n_camps * len(campaigns.PLATFORMS)
+
+
+def test_retention_curves_match_members(parts):
+    _, members, _, _, _ = parts
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    got = {
+        (r.campaign, r.campaign_detail, r.start_month): (r.members, r.due_30d, r.retained_30d, r.due_90d, r.retained_90d)
+        for r in campaigns.campaign_retention_curves(spark.createDataFrame(members), END).collect()
+    }
+    end = dt.date.fromisoformat(END)
+    want = {}
+    for m in members.itertuples():
+        if m.campaign_start_date is None:
+            continue
+        key = (m.campaign, m.campaign_detail, m.campaign_start_date.replace(day=1))
+        v = m.valid_until.date() if m.valid_until is not None and not pd.isna(m.valid_until) else None
+        row = want.setdefault(key, [0, 0, 0, 0, 0])
+        row[0] += 1
+        for k, (di, ri) in ((30, (1, 2)), (90, (3, 4))):
+            d = m.campaign_start_date + dt.timedelta(days=k)
+            if d <= end:
+                row[di] += 1
+                row[ri] += int(v is not None and v >= d)
+    assert got == {k: tuple(v) for k, v in want.items()}
