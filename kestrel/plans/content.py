@@ -749,3 +749,54 @@ FROM a
 """
 
 PAYMENT_WATCH_DROPOFF_SQL = payment_events_sql("2026-01-31") + PAYMENT_WATCH_DROPOFF_SQL_TAIL
+
+
+# Session length buckets in minutes: lower bounds, the last one open-ended.
+SESSION_BUCKETS = (0, 1, 5, 15, 30, 60, 120)
+
+
+def watch_session_lengths(watch: DataFrame, videos: DataFrame, approx_accuracy: int = 10000) -> DataFrame:
+    """Distribution of watch time per session, by platform and content type.
+
+    A session is (pseudo user, session id); its platform is the one with
+    most seconds in it (then name). Each session's seconds are split by the
+    content type of the videos watched. Per platform and type: sessions,
+    total and mean minutes, exact counts per length bucket, and an
+    approximate median from a mergeable sketch (no group is gathered into
+    one task).
+    """
+    types = videos.select("video_id", type_label(F.col("contenttype_id")).alias("content_type"))
+    w = (
+        watch.filter(F.col("ga_session_id").isNotNull())
+        .join(F.broadcast(types), "video_id", "left")
+        .select(
+            "user_pseudo_id", "ga_session_id",
+            F.coalesce("content_type", F.lit("Unknown")).alias("content_type"),
+            platform_of(F.col("device_category"), F.col("device_platform")).alias("platform"),
+            F.coalesce("watch_time_second", F.lit(0.0)).alias("sec"),
+        )
+    )
+    per_platform = w.groupBy("user_pseudo_id", "ga_session_id", "platform").agg(F.sum("sec").alias("sec"))
+    session_platform = per_platform.groupBy("user_pseudo_id", "ga_session_id").agg(
+        F.min(F.struct((-F.col("sec")).alias("neg"), F.col("platform").alias("platform")))["platform"].alias("platform")
+    )
+    per_type = w.groupBy("user_pseudo_id", "ga_session_id", "content_type").agg((F.sum("sec") / 60.0).alias("minutes"))
+    s = per_type.join(session_platform, ["user_pseudo_id", "ga_session_id"])
+    bucket_aggs = []
+    for i, lo in enumerate(SESSION_BUCKETS):
+        hi = SESSION_BUCKETS[i + 1] if i + 1 < len(SESSION_BUCKETS) else None
+        cond = F.col("minutes") >= lo if hi is None else (F.col("minutes") >= lo) & (F.col("minutes") < hi)
+        name = f"sessions_{lo}m_plus" if hi is None else f"sessions_{lo}_{hi}m"
+        bucket_aggs.append(F.count(F.when(cond, 1)).alias(name))
+    return s.groupBy("platform", "content_type").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("minutes").alias("total_minutes"),
+        F.avg("minutes").alias("mean_minutes"),
+        F.percentile_approx("minutes", 0.5, approx_accuracy).alias("approx_median_minutes"),
+        *bucket_aggs,
+    )
+
+
+def watch_session_lengths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return watch_session_lengths(t.watch_log, t.catalog_videos)
