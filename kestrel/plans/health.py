@@ -200,7 +200,7 @@ def payment_retry_outcomes(subs: DataFrame, start: str = "2025-01-01", end: str
     payment recovered.
 
     An episode is a distinct (user, status, creation) log row in IN_GRACE or
-    ON_HOLD created in ``[start, end]``; its deadline is the grace or hold end,
+    ON_HOLD created in ``[start, end]`` (the latest load of a redelivered row); its deadline is the grace or hold end,
     falling back to the other and then to ``valid_until``. It is recovered by
     the user's first ACTIVE row with a positive amount created after the
     episode began, if that comes by the deadline.
@@ -218,12 +218,15 @@ def payment_retry_outcomes(subs: DataFrame, start: str = "2025-01-01", end: str
         )
         .withColumn("deadline", active_end())
         .select(
-            "user_id", "status", F.col("created_at").alias("began"), "deadline",
-            F.coalesce(norm("payment_option"), F.lit("UNKNOWN")).alias("payment_option"),
+            "user_id", "status", F.col("created_at").alias("began"), "deadline", "inserted_date",
+            F.coalesce(F.nullif(norm("payment_option"), F.lit("")), F.lit("UNKNOWN")).alias("payment_option"),
         )
-        .dropDuplicates(["user_id", "status", "began"])
-        .withColumn("day", utc_date("began"))
     )
+    # Redeliveries of an episode: the latest load wins.
+    ep = latest_per_key(
+        ep, ["user_id", "status", "began"],
+        [F.col("inserted_date").desc(), F.col("deadline").desc_nulls_last(), F.col("payment_option")],
+    ).drop("inserted_date").withColumn("day", utc_date("began"))
     pay = subs.filter(
         F.col("user_id").isNotNull() & (F.col("status") == "ACTIVE") & (F.col("amount") > 0)
     ).select("user_id", F.col("created_at").alias("paid_at"), utc_date("created_at").alias("day"))
@@ -266,3 +269,31 @@ def payment_retry_outcomes(subs: DataFrame, start: str = "2025-01-01", end: str
 
 def payment_retry_outcomes_job(spark: SparkSession, tables_dir: str, start: str = "2025-01-01", end: str = "2025-12-31") -> DataFrame:
     return payment_retry_outcomes(_t(spark, tables_dir).sub_log, start, end)
+
+
+PAYMENT_RETRY_OUTCOMES_SQL = """
+WITH ep AS (
+  SELECT user_id, status, created_at AS began,
+         CASE WHEN status = 'ON_HOLD' THEN coalesce(hold_until, grace_until, valid_until)
+              ELSE coalesce(grace_until, hold_until, valid_until) END AS deadline,
+         coalesce(nullif(upper(trim(payment_option)), ''), 'UNKNOWN') AS payment_option,
+         row_number() OVER (PARTITION BY user_id, status, created_at
+                            ORDER BY inserted_date DESC,
+                                     CASE WHEN status = 'ON_HOLD' THEN coalesce(hold_until, grace_until, valid_until)
+                                          ELSE coalesce(grace_until, hold_until, valid_until) END DESC NULLS LAST,
+                                     coalesce(nullif(upper(trim(payment_option)), ''), 'UNKNOWN')) AS rn
+  FROM sub_log
+  WHERE user_id IS NOT NULL AND status IN ('IN_GRACE', 'ON_HOLD')
+    AND CAST(created_at AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
+), e AS (
+  SELECT *, (SELECT min(p.created_at) FROM sub_log p
+             WHERE p.user_id = ep.user_id AND p.status = 'ACTIVE' AND p.amount > 0 AND p.created_at > ep.began) AS recovered_at
+  FROM ep WHERE rn = 1
+), r AS (
+  SELECT *, coalesce(recovered_at <= deadline, false) AS recovered FROM e
+)
+SELECT payment_option, status, count(*) AS episodes, count(*) FILTER (WHERE recovered) AS recovered,
+       count(*) FILTER (WHERE recovered) / count(*) AS recovery_rate,
+       avg(CASE WHEN recovered THEN (epoch(recovered_at) - epoch(began)) / 86400.0 END) AS avg_days_to_recover
+FROM r GROUP BY 1, 2
+"""

@@ -54,6 +54,7 @@ CASES = [
     ("card_gateway", "latest_partition_fallback_job", "LATEST_PARTITION_FALLBACK_SQL"),
     ("promotions", "promo_to_paid_monthly_job", "PROMO_TO_PAID_MONTHLY_SQL"),
     ("promotions", "promotion_code_usage_job", "PROMOTION_CODE_USAGE_SQL"),
+    ("health", "payment_retry_outcomes_job", "PAYMENT_RETRY_OUTCOMES_SQL"),
 ]
 
 # These reports are legitimately empty at this scale with their default
