@@ -297,3 +297,57 @@ SELECT payment_option, status, count(*) AS episodes, count(*) FILTER (WHERE reco
        avg(CASE WHEN recovered THEN (epoch(recovered_at) - epoch(began)) / 86400.0 END) AS avg_days_to_recover
 FROM r GROUP BY 1, 2
 """
+
+
+SUBSCRIPTION_HEALTH_DAILY_SQL = """
+WITH rows AS (
+  SELECT *,
+         CASE WHEN status = 'ON_HOLD' THEN coalesce(hold_until, grace_until, valid_until)
+              WHEN status = 'IN_GRACE' THEN coalesce(grace_until, hold_until, valid_until)
+              ELSE valid_until END AS end_at
+  FROM sub_log
+  WHERE user_id IS NOT NULL AND subscription_plan_id IS NOT NULL AND amount > 101
+    AND coalesce(upper(trim(payment_option)), '') <> 'PREPAID'
+    AND CAST(valid_until AT TIME ZONE 'UTC' AS DATE) <= DATE '2027-09-30'
+), loc AS (
+  SELECT *, CAST((created_at + INTERVAL 3 HOUR) AT TIME ZONE 'UTC' AS DATE) AS c_day,
+         CAST((end_at + INTERVAL 3 HOUR) AT TIME ZONE 'UTC' AS DATE) AS e_day,
+         CAST((valid_until + INTERVAL 3 HOUR) AT TIME ZONE 'UTC' AS DATE) AS v_day
+  FROM rows
+), days AS (
+  SELECT l.*, CAST(d AS DATE) AS day
+  FROM loc l, generate_series(greatest(l.c_day, DATE '2025-01-01'), least(l.e_day, DATE '2025-09-30'), INTERVAL 1 DAY) g(d)
+  WHERE l.c_day IS NOT NULL AND l.e_day IS NOT NULL
+), state AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id, day ORDER BY created_at DESC, inserted_date DESC, status) AS rn
+                 FROM days) WHERE rn = 1
+), first AS (
+  SELECT user_id, min(c_day) AS first_day FROM loc GROUP BY 1
+), per_day AS (
+  SELECT day,
+         count(*) FILTER (WHERE status = 'ACTIVE') AS active_users,
+         count(*) FILTER (WHERE status = 'CANCELED') AS canceled_users,
+         count(*) FILTER (WHERE status = 'IN_GRACE') AS in_grace_users,
+         count(*) FILTER (WHERE status = 'ON_HOLD') AS on_hold_users,
+         count(*) FILTER (WHERE status = 'EXPIRED') AS expired_users,
+         count(*) FILTER (WHERE status IN ('ACTIVE', 'CANCELED') AND v_day >= day) AS paid_users,
+         count(*) FILTER (WHERE status = 'IN_GRACE' OR (status <> 'EXPIRED' AND v_day < day)) AS grace_users,
+         avg(day - first_day) AS mean_tenure_days
+  FROM state JOIN first USING (user_id) GROUP BY 1
+), furthest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY valid_until DESC, inserted_date DESC, status) AS rn
+                 FROM rows) WHERE rn = 1
+), churn AS (
+  SELECT CAST((CASE WHEN status IN ('IN_GRACE', 'ON_HOLD') THEN valid_until
+                    WHEN status = 'EXPIRED' THEN greatest(valid_until, grace_until, hold_until) END
+               + INTERVAL 3 HOUR) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS churned_users
+  FROM furthest GROUP BY 1
+)
+SELECT CAST(s.d AS DATE) AS day,
+       coalesce(active_users, 0), coalesce(canceled_users, 0), coalesce(in_grace_users, 0), coalesce(on_hold_users, 0),
+       coalesce(expired_users, 0), coalesce(paid_users, 0), coalesce(grace_users, 0), coalesce(churned_users, 0),
+       mean_tenure_days
+FROM generate_series(DATE '2025-01-01', DATE '2025-09-30', INTERVAL 1 DAY) s(d)
+LEFT JOIN per_day p ON p.day = CAST(s.d AS DATE)
+LEFT JOIN churn c ON c.day = CAST(s.d AS DATE)
+"""

@@ -55,6 +55,7 @@ CASES = [
     ("promotions", "promo_to_paid_monthly_job", "PROMO_TO_PAID_MONTHLY_SQL"),
     ("promotions", "promotion_code_usage_job", "PROMOTION_CODE_USAGE_SQL"),
     ("health", "payment_retry_outcomes_job", "PAYMENT_RETRY_OUTCOMES_SQL"),
+    ("health", "subscription_health_daily_job", "SUBSCRIPTION_HEALTH_DAILY_SQL"),
 ]
 
 # These reports are legitimately empty at this scale with their default
