@@ -258,7 +258,7 @@ def payment_retry_outcomes(subs: DataFrame, start: str = "2025-01-01", end: str
         .withColumn("recovered_at", F.coalesce("same_day_paid", "next_day_paid"))
         .withColumn("recovered", F.coalesce(F.col("recovered_at") <= F.col("deadline"), F.lit(False)))
     )
-    days_to = F.when(F.col("recovered"), (F.unix_seconds("recovered_at") - F.unix_seconds("began")) / 86400.0)
+    days_to = F.when(F.col("recovered"), (F.unix_micros("recovered_at") - F.unix_micros("began")) / 86400e6)
     return res.groupBy("payment_option", "status").agg(
         F.count(F.lit(1)).alias("episodes"),
         F.count(F.when(F.col("recovered"), 1)).alias("recovered"),
@@ -294,7 +294,7 @@ WITH ep AS (
 )
 SELECT payment_option, status, count(*) AS episodes, count(*) FILTER (WHERE recovered) AS recovered,
        count(*) FILTER (WHERE recovered) / count(*) AS recovery_rate,
-       avg(CASE WHEN recovered THEN (epoch(recovered_at) - epoch(began)) / 86400.0 END) AS avg_days_to_recover
+       avg(CASE WHEN recovered THEN (epoch_us(recovered_at) - epoch_us(began)) / 86400e6 END) AS avg_days_to_recover
 FROM r GROUP BY 1, 2
 """
 

@@ -21,9 +21,15 @@ from kestrel.sources.tables import Tables
 
 STATE_COLUMNS = ["user_id", "status", "created_at", "valid_until", "payment_option", "subscription_plan_id"]
 
-# Latest state row first: newest load, then newest creation, then status A-Z.
+# Latest state row first: newest load, then newest creation, then status A-Z;
+# the remaining keys only make the choice among redelivered copies total.
 def status_order():
-    return [F.col("inserted_date").desc(), F.col("created_at").desc(), F.col("status").asc()]
+    return [
+        F.col("inserted_date").desc(), F.col("created_at").desc(), F.col("status").asc(),
+        F.col("valid_until").desc_nulls_last(), F.col("payment_option").asc_nulls_last(),
+        F.col("subscription_plan_id").asc_nulls_last(), F.col("free_trial_start_date").desc_nulls_last(),
+        F.col("amount").desc_nulls_last(), F.col("email").asc_nulls_last(),
+    ]
 
 
 def kpi_state_order():
@@ -52,7 +58,9 @@ def current_user_status(subs: DataFrame, day: str = "2026-01-31", loaded_before:
     return latest.select(
         *STATE_COLUMNS,
         active.alias("is_active"),
-        (active & F.col("subscription_plan_id").isNotNull() & (utc_date("valid_until") >= lit_date(day))).alias("valid_on_day"),
+        F.coalesce(
+            active & F.col("subscription_plan_id").isNotNull() & (utc_date("valid_until") >= lit_date(day)), F.lit(False)
+        ).alias("valid_on_day"),
     )
 
 
@@ -367,13 +375,17 @@ SELECT user_id, status, created_at, valid_until, payment_option, subscription_pl
        status = 'ACTIVE' AS is_active,
        status = 'ACTIVE' AND subscription_plan_id IS NOT NULL
          AND coalesce(CAST(valid_until AT TIME ZONE 'UTC' AS DATE) >= DATE '2026-01-31', false) AS valid_on_day
-FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY inserted_date DESC, created_at DESC, status) AS rn
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY inserted_date DESC, created_at DESC, status, valid_until DESC NULLS LAST,
+                 payment_option NULLS LAST, subscription_plan_id NULLS LAST, free_trial_start_date DESC NULLS LAST,
+                 amount DESC NULLS LAST, email NULLS LAST) AS rn
       FROM sub_log WHERE user_id IS NOT NULL) WHERE rn = 1
 """
 
 _STATE_AT_SQL = """
 WITH st AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY inserted_date DESC, created_at DESC, status) AS rn
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY inserted_date DESC, created_at DESC, status, valid_until DESC NULLS LAST,
+                 payment_option NULLS LAST, subscription_plan_id NULLS LAST, free_trial_start_date DESC NULLS LAST,
+                 amount DESC NULLS LAST, email NULLS LAST) AS rn
                  FROM sub_log WHERE user_id IS NOT NULL AND inserted_date < TIMESTAMPTZ '{next_day} 00:00:00+00')
   WHERE rn = 1)
 """
@@ -392,7 +404,9 @@ GROUP BY 1
 
 TRIAL_DAY_DISTRIBUTION_SQL = """
 WITH st AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY inserted_date DESC, created_at DESC, status) AS rn
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY inserted_date DESC, created_at DESC, status, valid_until DESC NULLS LAST,
+                 payment_option NULLS LAST, subscription_plan_id NULLS LAST, free_trial_start_date DESC NULLS LAST,
+                 amount DESC NULLS LAST, email NULLS LAST) AS rn
                  FROM sub_log WHERE user_id IS NOT NULL AND inserted_date <= TIMESTAMPTZ '2025-10-01 00:00:00+00')
   WHERE rn = 1)
 SELECT CAST(date_diff('day', CAST(free_trial_start_date AT TIME ZONE 'UTC' AS DATE), DATE '2025-10-01') AS INTEGER) AS trial_day,
