@@ -131,3 +131,38 @@ def watch_facts_unified_job(spark, tables_dir: str, today: str = "2026-01-31", l
     prepare(spark)
     t = Tables(spark, tables_dir)
     return watch_facts_unified(t.app_events, t.watch_log, t.watch_log, [t.catalog_videos], today, legacy_until)
+
+
+_FACT_SELECT = (
+    "user_id, user_pseudo_id, event_date, datetime_ist, video_id, ga_session_id, watch_millis, watch_time_second, "
+    "device_category, device_platform, g_continent, g_country, g_city"
+)
+
+
+def _watch_facts_unified_sql(today: str = "2026-01-31", legacy_until: str = "2025-12-01") -> str:
+    from kestrel.plans.content import WATCH_FACTS_FROM_EVENTS_SQL
+
+    return f"""
+WITH ev AS ({WATCH_FACTS_FROM_EVENTS_SQL}),
+f AS (
+  SELECT {_FACT_SELECT}, displayname, video_name, NULL::VARCHAR AS season_info, NULL::BIGINT AS contenttype_id, genres,
+         'events' AS source
+  FROM ev WHERE event_date = DATE '{today}'
+  UNION ALL
+  SELECT {_FACT_SELECT}, NULL, NULL, NULL, NULL, NULL, 'daily'
+  FROM watch_log WHERE event_date >= DATE '{legacy_until}' AND event_date < DATE '{today}'
+  UNION ALL
+  SELECT {_FACT_SELECT}, NULL, NULL, NULL, NULL, NULL, 'legacy'
+  FROM watch_log WHERE event_date < DATE '{legacy_until}'
+)
+SELECT f.user_id, f.user_pseudo_id, f.event_date, f.datetime_ist, f.video_id, f.ga_session_id, f.watch_millis,
+       f.watch_time_second, f.device_category, f.device_platform, f.g_continent, f.g_country, f.g_city,
+       coalesce(f.displayname, c.displayname) AS displayname, coalesce(f.video_name, c.video_name) AS video_name,
+       coalesce(f.season_info, c.season_info) AS season_info, coalesce(f.contenttype_id, c.contenttype_id) AS contenttype_id,
+       coalesce(f.genres, c.genres) AS genres, f.source
+FROM f LEFT JOIN catalog_videos c ON c.video_id = f.video_id
+WHERE f.video_id IS NOT NULL
+"""
+
+
+WATCH_FACTS_UNIFIED_SQL = _watch_facts_unified_sql()

@@ -56,6 +56,7 @@ CASES = [
     ("promotions", "promotion_code_usage_job", "PROMOTION_CODE_USAGE_SQL"),
     ("health", "payment_retry_outcomes_job", "PAYMENT_RETRY_OUTCOMES_SQL"),
     ("health", "subscription_health_daily_job", "SUBSCRIPTION_HEALTH_DAILY_SQL"),
+    ("watch_facts", "watch_facts_unified_job", "WATCH_FACTS_UNIFIED_SQL"),
 ]
 
 # These reports are legitimately empty at this scale with their default
