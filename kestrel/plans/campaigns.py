@@ -18,9 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.columns import lit_date, local_date, norm, utc_date
+from kestrel.functions.columns import lit_date, norm, utc_date
 from kestrel.operators.core import latest_per_key
-from kestrel.plans.users import latest_docs, parse_iso
+from kestrel.plans.users import parse_iso
 from kestrel.session import checkpoint_dir, prepare
 from kestrel.settings import LIFECYCLE_STATUSES
 from kestrel.sources.tables import Tables

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import is_empty, lit_date, local_wallclock
-from kestrel.operators.core import latest_per_key
 from kestrel.plans.users import parse_iso
 from kestrel.session import prepare
 from kestrel.sources.tables import Tables
