@@ -195,6 +195,59 @@ def current_subscription_state_job(spark: SparkSession, tables_dir: str) -> Data
     return current_subscription_state(t.sub_log, t.user_docs)
 
 
+def paid_active_rows(subs: DataFrame) -> DataFrame:
+    """ACTIVE log rows with a positive amount: ``user_id``, ``paid_at`` and
+    the normalised ``payment_option``."""
+    return subs.filter(
+        F.col("user_id").isNotNull() & (F.col("status") == "ACTIVE") & (F.col("amount") > 0)
+    ).select(
+        "user_id", F.col("created_at").alias("paid_at"),
+        F.coalesce(F.nullif(norm("payment_option"), F.lit("")), F.lit("UNKNOWN")).alias("payment_option"),
+    )
+
+
+def first_payment_after(events: DataFrame, pays: DataFrame, keys: list[str]) -> DataFrame:
+    """For each event (``user_id``, ``keys``, ``began``), the user's first
+    payment strictly after ``began``, as struct ``first_payment`` (paid_at,
+    payment_option), or null.
+
+    No event is paired with all of its user's payments: payments of the
+    event's own UTC day come from an equi join on (user, day); later days
+    come from each user's first payment per day, carried backwards by a
+    per-user window over days, whose size is bounded by the calendar.
+    """
+    ev = events.withColumn("day", utc_date("began"))
+    p = pays.withColumn("day", utc_date("paid_at")).withColumn("pp", F.struct("paid_at", "payment_option"))
+    same_day = (
+        ev.join(p.select("user_id", "day", "paid_at", "pp"), ["user_id", "day"])
+        .filter(F.col("paid_at") > F.col("began"))
+        .groupBy("user_id", *keys, "began")
+        .agg(F.min("pp").alias("same_day"))
+    )
+    daily_first = p.groupBy("user_id", "day").agg(F.min("pp").alias("pp"))
+    # Payment days sort before events of the same day, so the rows after an
+    # event hold only payments of later days.
+    pp_type = daily_first.schema["pp"].dataType
+    timeline = daily_first.select(
+        "user_id", "day", F.lit(0).alias("kind"), *[F.lit(None).alias(k) for k in keys],
+        F.lit(None).cast("timestamp").alias("began"), "pp",
+    ).unionByName(
+        ev.select("user_id", "day", F.lit(1).alias("kind"), *keys, "began", F.lit(None).cast(pp_type).alias("pp")),
+        allowMissingColumns=False,
+    )
+    following = Window.partitionBy("user_id").orderBy("day", "kind").rowsBetween(1, Window.unboundedFollowing)
+    later = (
+        timeline.withColumn("later", F.first("pp", ignorenulls=True).over(following))
+        .filter(F.col("kind") == 1)
+        .select("user_id", *keys, "began", "later")
+    )
+    return (
+        events.join(same_day, ["user_id", *keys, "began"], "left")
+        .join(later, ["user_id", *keys, "began"], "left")
+        .select("user_id", *keys, "began", F.coalesce("same_day", "later").alias("first_payment"))
+    )
+
+
 def payment_retry_outcomes(subs: DataFrame, start: str = "2025-01-01", end: str = "2025-12-31") -> DataFrame:
     """Grace and hold episodes by payment option, and how many a later
     payment recovered.
@@ -227,35 +280,11 @@ def payment_retry_outcomes(subs: DataFrame, start: str = "2025-01-01", end: str
         ep, ["user_id", "status", "began"],
         [F.col("inserted_date").desc(), F.col("deadline").desc_nulls_last(), F.col("payment_option")],
     ).drop("inserted_date").withColumn("day", utc_date("began"))
-    pay = subs.filter(
-        F.col("user_id").isNotNull() & (F.col("status") == "ACTIVE") & (F.col("amount") > 0)
-    ).select("user_id", F.col("created_at").alias("paid_at"), utc_date("created_at").alias("day"))
-    same_day = (
-        ep.select("user_id", "status", "began", "day")
-        .join(pay, ["user_id", "day"])
-        .filter(F.col("paid_at") > F.col("began"))
-        .groupBy("user_id", "status", "began")
-        .agg(F.min("paid_at").alias("same_day_paid"))
-    )
-    daily_first = pay.groupBy("user_id", "day").agg(F.min("paid_at").alias("first_paid"))
-    # Payment days sort before episodes of the same day, so the rows after an
-    # episode hold only payments of later days.
-    timeline = daily_first.select(
-        "user_id", "day", F.lit(0).alias("kind"), F.lit(None).cast("string").alias("status"),
-        F.lit(None).cast("timestamp").alias("began"), "first_paid",
-    ).unionByName(
-        ep.select("user_id", "day", F.lit(1).alias("kind"), "status", "began", F.lit(None).cast("timestamp").alias("first_paid"))
-    )
-    following = Window.partitionBy("user_id").orderBy("day", "kind").rowsBetween(1, Window.unboundedFollowing)
-    next_day = (
-        timeline.withColumn("next_day_paid", F.first("first_paid", ignorenulls=True).over(following))
-        .filter(F.col("kind") == 1)
-        .select("user_id", "status", "began", "next_day_paid")
-    )
+    pay = paid_active_rows(subs)
+    first = first_payment_after(ep.select("user_id", "status", "began"), pay, ["status"])
     res = (
-        ep.join(same_day, ["user_id", "status", "began"], "left")
-        .join(next_day, ["user_id", "status", "began"], "left")
-        .withColumn("recovered_at", F.coalesce("same_day_paid", "next_day_paid"))
+        ep.join(first, ["user_id", "status", "began"], "left")
+        .withColumn("recovered_at", F.col("first_payment.paid_at"))
         .withColumn("recovered", F.coalesce(F.col("recovered_at") <= F.col("deadline"), F.lit(False)))
     )
     days_to = F.when(F.col("recovered"), (F.unix_micros("recovered_at") - F.unix_micros("began")) / 86400e6)
@@ -351,3 +380,39 @@ FROM generate_series(DATE '2025-01-01', DATE '2025-09-30', INTERVAL 1 DAY) s(d)
 LEFT JOIN per_day p ON p.day = CAST(s.d AS DATE)
 LEFT JOIN churn c ON c.day = CAST(s.d AS DATE)
 """
+
+
+# Weeks between an expiry and the return payment, grouped for reporting.
+WEEKS_AWAY_BUCKETS = ((0, 0, "0"), (1, 1, "1"), (2, 2, "2"), (3, 3, "3"), (4, 7, "4-7"), (8, 12, "8-12"))
+
+
+def subscriber_reactivations(subs: DataFrame, start: str = "2025-01-01", end: str = "2025-12-31") -> DataFrame:
+    """Expiries of ``[start, end]`` and the paid returns that follow them.
+
+    An expiry is a distinct (user, creation) EXPIRED log row. Its return is
+    the user's first ACTIVE row with a positive amount created after it;
+    full weeks between the two are grouped into buckets, by the payment
+    option of the return. Expiries without a return form the
+    ``not_reactivated`` row.
+    """
+    s, e = lit_date(start), lit_date(end)
+    exp = (
+        subs.filter(F.col("user_id").isNotNull() & (F.col("status") == "EXPIRED") & utc_date("created_at").between(s, e))
+        .select("user_id", F.col("created_at").alias("began"))
+        .distinct()
+    )
+    first = first_payment_after(exp, paid_active_rows(subs), [])
+    weeks = F.floor((F.unix_micros("first_payment.paid_at") - F.unix_micros("began")) / (7 * 86400e6)).cast("long")
+    bucket = None
+    for lo, hi, label in WEEKS_AWAY_BUCKETS:
+        cond = weeks.between(lo, hi)
+        bucket = F.when(cond, F.lit(label)) if bucket is None else bucket.when(cond, F.lit(label))
+    bucket = F.when(F.col("first_payment").isNull(), F.lit("not_reactivated")).otherwise(bucket.otherwise(F.lit("13+")))
+    return first.groupBy(
+        F.coalesce(F.col("first_payment.payment_option"), F.lit("NONE")).alias("payment_option"),
+        bucket.alias("weeks_away"),
+    ).agg(F.count(F.lit(1)).alias("expiries"), F.countDistinct("user_id").alias("users"))
+
+
+def subscriber_reactivations_job(spark: SparkSession, tables_dir: str, start: str = "2025-01-01", end: str = "2025-12-31") -> DataFrame:
+    return subscriber_reactivations(_t(spark, tables_dir).sub_log, start, end)
