@@ -389,16 +389,20 @@ WEEKS_AWAY_BUCKETS = ((0, 0, "0"), (1, 1, "1"), (2, 2, "2"), (3, 3, "3"), (4, 7,
 def subscriber_reactivations(subs: DataFrame, start: str = "2025-01-01", end: str = "2025-12-31") -> DataFrame:
     """Expiries of ``[start, end]`` and the paid returns that follow them.
 
-    An expiry is a distinct (user, creation) EXPIRED log row. Its return is
-    the user's first ACTIVE row with a positive amount created after it;
+    An expiry is a distinct (user, loss instant) of the EXPIRED log rows,
+    the loss instant being the latest of validity, grace and hold ends, in
+    ``[start, end]``. Its return is the user's first ACTIVE row with a
+    positive amount created after that instant;
     full weeks between the two are grouped into buckets, by the payment
     option of the return. Expiries without a return form the
     ``not_reactivated`` row.
     """
     s, e = lit_date(start), lit_date(end)
+    lost = F.greatest("valid_until", "grace_until", "hold_until")
     exp = (
-        subs.filter(F.col("user_id").isNotNull() & (F.col("status") == "EXPIRED") & utc_date("created_at").between(s, e))
-        .select("user_id", F.col("created_at").alias("began"))
+        subs.filter(F.col("user_id").isNotNull() & (F.col("status") == "EXPIRED") & lost.isNotNull())
+        .select("user_id", lost.alias("began"))
+        .filter(utc_date("began").between(s, e))
         .distinct()
     )
     first = first_payment_after(exp, paid_active_rows(subs), [])

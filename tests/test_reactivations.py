@@ -22,7 +22,11 @@ def brute_force(rows, start, end):
         if r.user_id and r.status == "ACTIVE" and r.amount is not None and r.amount > 0:
             opt = (r.payment_option or "").strip().upper() or "UNKNOWN"
             pays.setdefault(r.user_id, []).append((r.created_at, opt))
-    exps = {(r.user_id, r.created_at) for r in rows if r.user_id and r.status == "EXPIRED" and s <= r.created_at.date() <= e}
+    exps = set()
+    for r in rows:
+        ends = [x for x in (r.valid_until, r.grace_until, r.hold_until) if x is not None]
+        if r.user_id and r.status == "EXPIRED" and ends and s <= max(ends).date() <= e:
+            exps.add((r.user_id, max(ends)))
     out = {}
     for user, began in exps:
         later = sorted(p for p in pays.get(user, []) if p[0] > began)
