@@ -10,8 +10,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kestrel.llm import quality_outliers, simhash_groups
+from kestrel.llm import benchmark_leaks, piece_codec, private_spans, quality_outliers, simhash_groups
 from kestrel.session import checkpoint_dir
 from kestrel.sources.tables import load
 
@@ -26,9 +27,27 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return simhash_groups.one_per_group(docs)
 
 
+def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that quote no benchmark item."""
+    return benchmark_leaks.clean_documents(docs, load(spark, sf_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with private spans masked."""
+    return private_spans.masked_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of all documents, proved by decoding them."""
+    return piece_codec.encoded(docs, piece_codec.load_model())
+
+
 STAGES = [
     ("quality rules", quality_rules),
     ("near duplicates", near_duplicates),
+    ("benchmark decontamination", decontamination),
+    ("personal data", personal_data),
+    ("token ids", token_ids),
 ]
 
 
