@@ -60,7 +60,7 @@ def _log_applications(subs: DataFrame, promo_map: DataFrame, end: str) -> DataFr
             "payment_option", "inserted_date", F.explode("applied_promotions").alias("ap"),
         )
         .filter(F.col("ap.promotionId").isNotNull())
-        .join(F.broadcast(promo_map), F.col("ap.promotionId") == promo_map["promotionId"])
+        .join(promo_map, F.col("ap.promotionId") == promo_map["promotionId"])
         .select(
             "user_id", "email", "created_at", "valid_until", "status", "amount", "amount_before_promotions",
             "payment_option", "inserted_date", "promotionId", F.col("ap.name").alias("promotion_name"),
@@ -112,7 +112,7 @@ def campaign_membership(
     application or, for users the log does not know, the snapshot's
     campaign promotions. Each input is read once.
     """
-    pm = F.broadcast(promo_map.select("promotionId", "campaign", "campaign_detail"))
+    pm = promo_map.select("promotionId", "campaign", "campaign_detail")
     log = (
         subs.filter(F.col("user_id").isNotNull() & (utc_date("created_at") <= lit_date(end)))
         .select(

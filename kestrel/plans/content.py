@@ -768,7 +768,7 @@ def watch_session_lengths(watch: DataFrame, videos: DataFrame, approx_accuracy:
     types = videos.select("video_id", type_label(F.col("contenttype_id")).alias("content_type"))
     w = (
         watch.filter(F.col("ga_session_id").isNotNull())
-        .join(F.broadcast(types), "video_id", "left")
+        .join(types, "video_id", "left")
         .select(
             "user_pseudo_id", "ga_session_id",
             F.coalesce("content_type", F.lit("Unknown")).alias("content_type"),

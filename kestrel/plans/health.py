@@ -118,9 +118,8 @@ def monthly_growth_engagement(subs: DataFrame, watch: DataFrame, docs: DataFrame
         F.countDistinct(F.when(F.col("kind") == "trial", F.col("user_id"))).alias("trial_viewers"),
         F.countDistinct(F.when(F.col("kind") == "paid", F.col("user_id"))).alias("paid_viewers"),
     )
-    allm = subs.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit("2020-01-01").cast("date"), F.trunc(lit_date(end), "month"), F.expr("interval 1 month"))).alias("month")
-    )
+    # Months with an event, however early, and those of the report.
+    allm = regs.select("month").union(first_pay.select("month")).union(months.select("month")).distinct().filter(F.col("month") <= lit_date(end))
     run = allm.join(regs, "month", "left").join(first_pay, "month", "left")
     cw = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     run = run.select(

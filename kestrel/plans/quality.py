@@ -94,7 +94,7 @@ def subscription_rule_check(docs: DataFrame, day: str = "2026-01-15") -> DataFra
         3: recent & (opt == "APP_STORE") & is_empty(s["appleOriginalTransactionId"]),
         4: recent & F.col("verificationStatus").eqNullSafe(F.lit(True)) & F.col("communicationConsent.isEmailPermitted").isNull(),
         5: recent
-        & F.exists(nonempty_codes, lambda c: ~F.exists(ap, lambda a: a["code"] == c["promotionCode"])),
+        & F.exists(nonempty_codes, lambda c: ~F.exists(ap, lambda a: a["code"].eqNullSafe(c["promotionCode"]))),
         6: recent
         & F.exists(ap, lambda a: a["promotionId"].isNotNull() & (is_empty(a["name"]) | is_empty(a["code"]) | is_empty(a["type"]))),
         7: F.exists(

@@ -8,6 +8,7 @@ messages can follow users who start watching.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -254,12 +255,12 @@ def never_watched_payers_job(spark: SparkSession, tables_dir: str, day: str = "2
     return snap
 
 
-WEEKLY_RUNS = ("2025-12-29", "2026-01-05", "2026-01-12", "2026-01-19", "2026-01-26")
-
-
-def never_watched_weekly_segments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def never_watched_weekly_segments_job(spark: SparkSession, tables_dir: str, start: str = "2025-12-29", end: str = "2026-01-31") -> DataFrame:
+    """One run a week from ``start`` up to ``end``."""
     t = _t(spark, tables_dir)
-    return never_watched_weekly_segments(t.sub_log, t.fx_rates, t.watch_log, t.user_docs, WEEKLY_RUNS)
+    first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    runs = [str(first + dt.timedelta(days)) for days in range(0, (last - first).days + 1, 7)]
+    return never_watched_weekly_segments(t.sub_log, t.fx_rates, t.watch_log, t.user_docs, runs)
 
 
 def crm_user_attribute_push_job(spark: SparkSession, tables_dir: str, day: str = "2026-01-15") -> DataFrame:

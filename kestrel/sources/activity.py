@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from kestrel.functions.columns import lit_date
 from kestrel.operators.tables import commit, read_table
-from kestrel.sources.landing import existing_hour_folders, scan_json_files
+from kestrel.sources.landing import existing_hour_folders, in_hours, scan_json_files
 
 CONSENT_RECORD = T.StructType(
     [
@@ -113,41 +113,41 @@ def load_hours(
         kept = cur.limit(0)
         old_rej = read_table(spark, table_root.rstrip("/") + "_rejects", rejects.schema).limit(0)
     else:
-        loaded = [h + dt.timedelta(hours=1) for h in hours]
-        kept = cur.filter(~F.col("inserted_date").isin(loaded))
-        old_rej = read_table(spark, table_root.rstrip("/") + "_rejects", rejects.schema).filter(~F.col("folder_hour").isin(hours))
+        kept = cur.filter(~in_hours("inserted_date", hours, 1))
+        old_rej = read_table(spark, table_root.rstrip("/") + "_rejects", rejects.schema).filter(~in_hours("folder_hour", hours))
     version = commit(kept.unionByName(rows), table_root)
     rej_version = commit(old_rej.unionByName(rejects), table_root.rstrip("/") + "_rejects")
     return version, rej_version
 
 
-def _violations(df: DataFrame, rules: list[tuple[str, Column]], day: str | None) -> DataFrame:
-    """One row per record and broken rule, for one load day or all of them."""
+def _violations(df: DataFrame, rules: list[tuple[str, str, Column]], day: str | None) -> DataFrame:
+    """One row per record and broken rule ``(field, rule, fault)``, with the
+    value found, for one load day or all of them."""
     d = df if day is None else df.filter(F.to_date("inserted_date") == lit_date(day))
-    broken = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(name)) for name, c in rules]))
-    return d.select("user_id", F.to_date("inserted_date").alias("load_day"), F.explode(broken).alias("rule_violation"))
+    broken = F.array_compact(F.array(*[
+        F.when(F.coalesce(fault, F.lit(False)), F.struct(F.lit(field).alias("field"), F.lit(rule).alias("rule"), F.col(field).cast("string").alias("found")))
+        for field, rule, fault in rules
+    ]))
+    return d.select("user_id", F.to_date("inserted_date").alias("load_day"), F.explode(broken).alias("fault")).select("user_id", "load_day", "fault.*")
+
+
+def _required(*fields: str) -> list[tuple[str, str, Column]]:
+    return [(f, "required", F.col(f).isNull()) for f in fields]
 
 
 def consent_quality_check(consents: DataFrame, day: str | None = None) -> DataFrame:
-    """Consent records breaking a not-null rule or the platform domain."""
-    c = F.col
-    rules = [(f"{n} is NULL", c(n).isNull()) for n in
-             ("status", "user_id", "full_name", "email", "is_email_permitted", "platform", "created_at", "inserted_date")]
-    rules.append(("platform is not in (UNKNOWN, ANDROID, WEB, IOS)", ~c("platform").isin(*CONSENT_PLATFORMS)))
-    return _violations(consents, rules, day)
+    """Consent records that lack a field or name an unknown platform."""
+    rules = _required("status", "user_id", "full_name", "email", "is_email_permitted", "platform", "created_at", "inserted_date")
+    return _violations(consents, [*rules, ("platform", "known value", ~F.col("platform").isin(*CONSENT_PLATFORMS))], day)
 
 
 def user_action_quality_check(actions: DataFrame, day: str | None = None) -> DataFrame:
-    """Account actions breaking the status domain, the lower-case UUID
-    format, a not-null rule or the verification rule."""
-    c = F.col
+    """Account actions that lack a field, name an unknown action, carry a
+    malformed user id, or report a verification without its time."""
     rules = [
-        ("status is NULL or invalid (must be DELETE_ACCOUNT, VERIFY_EMAIL, SIGNUP)",
-         c("status").isNull() | ~c("status").isin(*ACTION_STATUSES)),
-        ("user_id is NULL or invalid UUID format", c("user_id").isNull() | ~c("user_id").rlike(LOWER_UUID_RX)),
-        ("email is NULL", c("email").isNull()),
-        ("created_at is NULL", c("created_at").isNull()),
-        ("inserted_date is NULL", c("inserted_date").isNull()),
-        ("status is VERIFY_EMAIL but verification_at is NULL", (c("status") == "VERIFY_EMAIL") & c("verification_at").isNull()),
+        *_required("status", "user_id", "email", "created_at", "inserted_date"),
+        ("status", "known value", ~F.col("status").isin(*ACTION_STATUSES)),
+        ("user_id", "lower-case UUID", ~F.col("user_id").rlike(LOWER_UUID_RX)),
+        ("verification_at", "set on verification", (F.col("status") == "VERIFY_EMAIL") & F.col("verification_at").isNull()),
     ]
     return _violations(actions, rules, day)

@@ -1,21 +1,13 @@
-"""Shared fixtures: one local Spark session, the test tables, a DuckDB oracle."""
+"""Shared fixtures: one local Spark session and the test tables."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = [
-    "sub_log", "user_docs", "watch_log", "app_events", "ad_touches", "card_txns",
-    "catalog_videos", "title_docs", "promo_defs", "fx_rates", "gads_costs", "meta_costs",
-]
-
-
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -59,57 +51,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(tables_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return _norm(v.item())
-        except Exception:
-            pass
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
-    if isinstance(v, (dt.date,)):
-        return v.isoformat()
-    if hasattr(v, "__float__") and not isinstance(v, (int, bool)):
-        return round(float(v), 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of_spark(df):
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql):
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same(df, tables_dir: str, sql: str, allow_empty: bool = False):
-    con = duck(tables_dir)
-    got, want = rows_of_spark(df), rows_of_duck(con, sql)
-    assert len(got) == len(want), f"row count {len(got)} != oracle {len(want)}"
-    assert allow_empty or len(got) > 0, "empty result"
-    diffs = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not diffs, f"{len(diffs)} rows differ, e.g. {diffs[:3]}"

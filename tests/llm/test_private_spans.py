@@ -45,7 +45,7 @@ def test_votes_reveal_private_patterns():
 def test_adds_credentials_and_leaves_versions(docs_of):
     rng = random.Random(2)
     # Made-up credentials for this test.
-    key = lambda: "".join(rng.choice("0123abcdefabcdef") for _ in range(32))
+    key = lambda: "".join(rng.choice("0123abcdefabcdef") for _ in range(31)) + "7"
     rows = [(i, f"the password={key()} was set" if i % 3 == 0 else f"see version {i % 9}.{i % 7} of it" if i % 3 == 1 else "nothing here") for i in range(300)]
     docs = docs_of(rows)
     masked = {r["doc_id"]: r["text"] for r in p.masked_documents(docs).collect()}

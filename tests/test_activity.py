@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
+import time
+
+import pytest
 
 from kestrel.operators.tables import read_table
 from kestrel.sources import activity
@@ -32,8 +36,8 @@ def test_consent_load_drops_extra_fields_and_rules_fire(spark, tmp_path):
     assert rows.columns == activity.CONSENT_COLUMNS
     assert rows.count() == 2
     assert read_table(spark, table + "_rejects").count() == 1
-    v = sorted((r.user_id, r.rule_violation) for r in activity.consent_quality_check(rows, "2026-01-10").collect())
-    assert v == [("u2", "email is NULL"), ("u2", "platform is not in (UNKNOWN, ANDROID, WEB, IOS)")]
+    v = sorted((r.user_id, r.field, r.rule, r.found) for r in activity.consent_quality_check(rows, "2026-01-10").collect())
+    assert v == [("u2", "email", "required", None), ("u2", "platform", "known value", "SmartTV")]
 
 
 def test_action_fields_kept_only_for_their_events(spark, tmp_path):
@@ -53,10 +57,30 @@ def test_action_fields_kept_only_for_their_events(spark, tmp_path):
     rows = {r.status: r for r in read_table(spark, table).collect()}
     assert rows["SIGNUP"].verification_at is None and rows["SIGNUP"].has_tv_token is True
     assert rows["VERIFY_EMAIL"].has_tv_token is None
-    v = sorted(r.rule_violation for r in activity.user_action_quality_check(read_table(spark, table)).collect())
+    v = sorted((r.field, r.rule) for r in activity.user_action_quality_check(read_table(spark, table)).collect())
     assert v == [
-        "email is NULL",
-        "status is NULL or invalid (must be DELETE_ACCOUNT, VERIFY_EMAIL, SIGNUP)",
-        "status is VERIFY_EMAIL but verification_at is NULL",
-        "user_id is NULL or invalid UUID format",
+        ("email", "required"),
+        ("status", "known value"),
+        ("user_id", "lower-case UUID"),
+        ("verification_at", "set on verification"),
     ]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Istanbul", "America/New_York"])
+def test_reloading_an_hour_replaces_it_in_every_zone(spark, tmp_path, monkeypatch, zone):
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        root, table, hour = str(tmp_path / "landing"), str(tmp_path / "consent"), dt.datetime(2026, 1, 10, 8)
+        # Made up for the test: two hours of consent records and a corrupt file.
+        for h in ("08", "09"):
+            _land(root, f"2026/01/10/{h}", "a.json", json.dumps({"userId": h, "createdAt": "2026-01-10T08:00:00Z"}))
+        _land(root, "2026/01/10/08", "c.json", '{"userId": ')
+        activity.load_hours(spark, root, table, "consent")
+        for _ in range(2):
+            activity.load_hours(spark, root, table, "consent", [hour])
+        assert sorted(r.user_id for r in read_table(spark, table).collect()) == ["08", "09"]
+        assert read_table(spark, table + "_rejects").count() == 1
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -6,7 +6,7 @@ import importlib
 
 import pytest
 
-from conftest import assert_same
+from sql_comparison import assert_same
 
 CASES = [
     ("payments", "payments_in_base_currency_job", "PAYMENTS_IN_BASE_CURRENCY_SQL"),
