@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import settled
+from kestrel.llm.common import if_small, settled
 from kestrel.session import checkpoint_dir
 from kestrel.sources.tables import load
 
@@ -59,8 +59,8 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     digest = F.when(F.octet_length("html") >= REVISIT_BYTES, F.sha1(F.encode("html", "UTF-8")))
     rows = pages.select("page_id", "url", "html", digest.alias("digest"))
     latest = rows.filter("digest is not null").groupBy("digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    # Only the keys travel to find the later copy; the pages stay where they are if the list is short.
-    return rows.join(latest, "digest", "left").withColumn("refers_to", F.when(F.col("latest") != F.col("page_id"), F.col("latest"))).drop("digest", "latest")
+    # If the list of repeated payloads is short, it travels and the pages stay where they are.
+    return rows.join(if_small(settled(latest)), "digest", "left").withColumn("refers_to", F.when(F.col("latest") != F.col("page_id"), F.col("latest"))).drop("digest", "latest")
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:00Z") -> DataFrame:
@@ -159,9 +159,10 @@ def record_places(archives: DataFrame) -> DataFrame:
     return archives.mapInPandas(places, "archive string, start long, length long")
 
 
-def read_records(archives: DataFrame, stretch: int = 8 << 20) -> DataFrame:
-    """All records of ``archives(archive)``. Each task gets stretches of about
-    ``stretch`` bytes of an archive and reads only those."""
+def read_records(archives: DataFrame, stretch: int = 1 << 20, payloads: bool = True) -> DataFrame:
+    """All records of ``archives(archive)``, without the ``payload`` column if
+    only its size and digest are wanted. Tasks get stretches of about
+    ``stretch`` bytes of the archives and read only those."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -171,19 +172,23 @@ def read_records(archives: DataFrame, stretch: int = 8 << 20) -> DataFrame:
                     out = []
                     for start, length in zip(rows["start"], rows["length"]):
                         file.seek(start)
-                        out.append(parsed(file.read(length)))
+                        out.append(parsed(file.read(length))[:len(names)])
                         if len(out) == 1000:
                             yield pd.DataFrame(out, columns=names, dtype=object)
                             out = []
                     yield pd.DataFrame(out, columns=names, dtype=object)
 
-    names = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
-    places = record_places(archives).repartition("archive", F.floor(F.col("start") / stretch)).sortWithinPartitions("archive", "start")
-    return places.mapInPandas(read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary")
+    columns = ["page_id long", "url string", "record_type string", "refers_to long", "payload_bytes long", "payload_digest string", "payload binary"]
+    columns = columns if payloads else columns[:-1]
+    names = [c.split()[0] for c in columns]
+    # A fixed number of partitions: the places are small, but what they point to is not.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = record_places(archives).repartition(tasks, "archive", F.floor(F.col("start") / stretch)).sortWithinPartitions("archive", "start")
+    return places.mapInPandas(read, ", ".join(columns))
 
 
 def archived_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page written to archives in the shared folder and read back."""
     folder = f"{checkpoint_dir(spark).rstrip('/')}/archives-{uuid.uuid4().hex}"
     archives = write_archives(with_revisits(load(spark, tables_dir, "pages")), folder)
-    return read_records(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return read_records(archives, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
