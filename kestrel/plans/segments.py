@@ -277,3 +277,27 @@ def segment_changes(history: DataFrame, start: str | None = None, end: str | Non
     if start is None or end is None:
         raise ValueError("give start and end, or load_date")
     return cur.filter((F.col("effective_start_ts") >= F.to_timestamp(F.lit(start))) & (F.col("effective_start_ts") < F.to_timestamp(F.lit(end))))
+
+
+def segment_change_feed(history: DataFrame, docs: DataFrame, start: str, end: str) -> DataFrame:
+    """Users whose current segment was opened in ``[start, end)``, to be sent on.
+
+    Email consent is that of the user's latest document, so a withdrawal after
+    the segment was opened counts; of two documents extracted at the same
+    instant, the one without consent holds.
+    """
+    permitted = F.coalesce("communicationConsent.isEmailPermitted", F.lit(False))
+    consent = docs.groupBy(F.col("userId").alias("user_id")).agg(
+        F.max(F.struct("etl_date", (~permitted).alias("withheld")))["withheld"].alias("withheld")
+    )
+    return segment_changes(history, start, end).join(consent, "user_id", "left").select(
+        "user_id", "email_address", "status",
+        F.coalesce(~F.col("withheld"), "is_email_permitted", F.lit(False)).alias("is_email_permitted"),
+        F.col("effective_start_ts").alias("changed_at"),
+    )
+
+
+def segment_change_feed_job(spark: SparkSession, tables_dir: str, start: str = "2026-01-26", end: str = "2026-02-02") -> DataFrame:
+    """The changes of the weekly runs within ``[start, end)``."""
+    history = never_watched_weekly_segments_job(spark, tables_dir)
+    return segment_change_feed(history, _t(spark, tables_dir).user_docs, start, end)
