@@ -17,11 +17,12 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kestrel.operators.core import merge_upsert
+from kestrel.session import checkpoint_dir
 
 COMMITS = "_commits"
 
@@ -62,7 +63,10 @@ def commit(df: DataFrame, root: str, partition_by: Sequence[str] = (), sort_with
     spark = df.sparkSession
     name = "v=" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     target = f"{root.rstrip('/')}/{name}"
-    out = df.sortWithinPartitions(*sort_within) if sort_within else df
+    # Rows of one partition folder go to as few files as their size allows.
+    out = df.hint("rebalance", *partition_by) if partition_by else df
+    if sort_within:
+        out = out.sortWithinPartitions(*sort_within)
     w = out.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -88,6 +92,21 @@ def replace_range(
     return commit(kept.unionByName(rows.select(*cur.columns)), root, partition_by)
 
 
+def output_table(spark: SparkSession, table: str | None, name: str) -> str:
+    """The table that a job writes: the one given, or a new one below the
+    shared checkpoint folder."""
+    return table or f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+
+
+def replace_where(rows: DataFrame, root: str, condition: Column, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table's rows that meet ``condition`` by ``rows`` in one
+    commit, and return the table. Rows for which it is null stay."""
+    spark = rows.sparkSession
+    kept = read_table(spark, root, rows.schema).filter(~F.coalesce(condition, F.lit(False)))
+    commit(kept.unionByName(rows), root, partition_by)
+    return read_table(spark, root, rows.schema).select(*rows.columns)
+
+
 def upsert(
     spark: SparkSession, root: str, rows: DataFrame, keys: Sequence[str], empty_equals_null: bool = False
 ) -> str:

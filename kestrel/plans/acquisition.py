@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.columns import lit_date
 from kestrel.operators.core import latest_per_key, merge_upsert
+from kestrel.operators.tables import commit, output_table, read_table
 from kestrel.plans.ltv import first_paid_cohorts
 from kestrel.plans.payments import payment_events, payment_events_sql
 from kestrel.session import prepare
@@ -399,10 +400,21 @@ def last_touch_attribution_job(spark: SparkSession, tables_dir: str, end: str =
     return last_touch_attribution(first_paid_cohorts(payment_events(t.sub_log, t.fx_rates, end), end), t.ad_touches)
 
 
-def ad_spend_unified_merge_job(spark: SparkSession, tables_dir: str, as_of: str = "2026-02-01", window_days: int = 35) -> DataFrame:
+def ad_spend_unified_merge_job(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: str = "2026-02-01",
+    window_days: int = 35,
+    backfill: tuple[str, str] | None = None,
+    table: str | None = None,
+) -> DataFrame:
+    """Merge the window, or the backfill range, into the spend table and return the table."""
     prepare(spark)
     t = Tables(spark, tables_dir)
-    return ad_spend_unified_merge(None, t.gads_costs, t.meta_costs, as_of, window_days)
+    root = output_table(spark, table, "ad-spend")
+    current = read_table(spark, root, empty_spend_table(spark).schema)
+    commit(ad_spend_unified_merge(current, t.gads_costs, t.meta_costs, as_of, window_days, backfill), root)
+    return read_table(spark, root)
 
 
 def cac_monthly_job(spark: SparkSession, tables_dir: str, start: str = "2025-01-01", end: str = "2025-09-30") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.columns import lit_date, norm, wallclock_to_instant
 from kestrel.operators.core import latest_per_key
+from kestrel.operators.tables import output_table, replace_where
 from kestrel.session import prepare
 from kestrel.sources.tables import Tables
 
@@ -113,8 +114,13 @@ def _txns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).card_txns
 
 
-def card_gateway_ledger_load_job(spark: SparkSession, tables_dir: str, start: str = "2024-10-01", end: str = "2026-01-31") -> DataFrame:
-    return card_gateway_ledger(_txns(spark, tables_dir), start, end)
+def card_gateway_ledger_load_job(
+    spark: SparkSession, tables_dir: str, start: str = "2024-10-01", end: str = "2026-01-31", table: str | None = None
+) -> DataFrame:
+    """Replace the report dates ``[start, end]`` in the ledger table, also those that have no rows any more."""
+    rows = card_gateway_ledger(_txns(spark, tables_dir), start, end)
+    in_range = F.col("report_date").between(lit_date(start), lit_date(end))
+    return replace_where(rows, output_table(spark, table, "card-ledger"), in_range)
 
 
 def card_gateway_net_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:

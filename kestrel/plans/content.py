@@ -24,6 +24,7 @@ from kestrel.functions.columns import (
     wallclock_to_instant,
 )
 from kestrel.operators.core import global_row_number, latest_per_key, ntile_of_rank
+from kestrel.operators.tables import output_table, replace_where
 from kestrel.plans.payments import payment_events_sql
 from kestrel.session import prepare
 from kestrel.sources.tables import Tables
@@ -509,9 +510,16 @@ def kids_titles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kids_titles(_t(spark, tables_dir).title_docs)
 
 
-def watch_facts_from_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def watch_facts_from_events_job(
+    spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Rebuild the event dates ``[start, end]`` of the watch table, which has
+    one folder a date. Without ``start`` or ``end`` that side is open."""
     t = _t(spark, tables_dir)
-    return watch_facts_from_events(t.app_events, t.catalog_videos)
+    day = F.col("event_date")
+    rebuilt = (day >= lit_date(start) if start else F.lit(True)) & (day <= lit_date(end) if end else F.lit(True))
+    facts = watch_facts_from_events(t.app_events, t.catalog_videos).filter(rebuilt)
+    return replace_where(facts, output_table(spark, table, "watch-facts"), rebuilt, ["event_date"])
 
 
 def content_daily_views_job(spark: SparkSession, tables_dir: str, start: str = "2026-01-01", end: str = "2026-01-31") -> DataFrame:

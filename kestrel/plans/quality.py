@@ -7,16 +7,21 @@ of rule ids exploded). Each is a single scan of its input.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import is_empty, lit_date, local_wallclock
+from kestrel.operators.tables import output_table, replace_where
 from kestrel.plans.users import parse_iso
 from kestrel.session import prepare
 from kestrel.sources.tables import Tables
 
 UUID_RX = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 PROFILE_ID_RX = r"^[A-Z0-9]{24}\z"
+LOG = logging.getLogger(__name__)
+
 # Core rules start applying to accounts created on this day (ISO text order).
 RULES_FROM = "2025-01-25"
 
@@ -207,20 +212,38 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
 
-def user_core_check_job(spark: SparkSession, tables_dir: str, day: str = "2026-01-15") -> DataFrame:
-    return user_core_check(_t(spark, tables_dir).user_docs, day)
+def record_violations(found: DataFrame, table: str, day: str) -> DataFrame:
+    """Write a load day's violations to a quality table, in place of an
+    earlier run's, and return that day's."""
+    of_day = F.col("load_date") == lit_date(day)
+    return replace_where(found.withColumn("load_date", lit_date(day)), table, of_day).filter(of_day).drop("load_date")
+
+
+def user_core_check_job(
+    spark: SparkSession, tables_dir: str, day: str = "2026-01-15", table: str | None = None, alert_rows: int = 20
+) -> DataFrame:
+    """The core check, recorded; a warning names the first ``alert_rows`` violations."""
+    found = record_violations(user_core_check(_t(spark, tables_dir).user_docs, day), output_table(spark, table, "core-violations"), day)
+    first = found.select("userId", "error_reason").orderBy("userId", "error_reason").limit(alert_rows).collect()
+    if first:
+        LOG.warning("User documents of %s break core rules: %s", day, "; ".join(f"{r.userId}: {r.error_reason}" for r in first))
+    return found
 
 
-def user_date_check_job(spark: SparkSession, tables_dir: str, day: str = "2026-01-15") -> DataFrame:
-    return user_date_check(_t(spark, tables_dir).user_docs, day)
+def user_date_check_job(spark: SparkSession, tables_dir: str, day: str = "2026-01-15", table: str | None = None) -> DataFrame:
+    found = user_date_check(_t(spark, tables_dir).user_docs, day)
+    return record_violations(found, output_table(spark, table, "date-violations"), day)
 
 
-def subscription_rule_check_job(spark: SparkSession, tables_dir: str, day: str = "2026-01-15") -> DataFrame:
-    return subscription_rule_check(_t(spark, tables_dir).user_docs, day)
+def subscription_rule_check_job(spark: SparkSession, tables_dir: str, day: str = "2026-01-15", table: str | None = None) -> DataFrame:
+    found = subscription_rule_check(_t(spark, tables_dir).user_docs, day)
+    return record_violations(found, output_table(spark, table, "rule-violations"), day)
 
 
-def hourly_event_volume_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hourly_event_volume_check(_t(spark, tables_dir).app_events)
+def hourly_event_volume_check_job(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Each run checks all hours, so its alerts take the place of the table's."""
+    alerts = hourly_event_volume_check(_t(spark, tables_dir).app_events)
+    return replace_where(alerts, output_table(spark, table, "volume-alerts"), F.lit(True))
 
 
 def missing_load_dates_job(spark: SparkSession, tables_dir: str, start: str = "2024-10-01", end: str = "2026-01-31") -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.columns import lit_date, lit_ts, local_date, norm, utc_date
 from kestrel.operators.core import latest_per_key, month_spine
+from kestrel.operators.tables import output_table, replace_where
 from kestrel.session import prepare
 from kestrel.sources.tables import Tables
 
@@ -354,8 +355,12 @@ def trial_conversion_monthly_job(spark: SparkSession, tables_dir: str, start: st
     return trial_conversion_monthly(_subs(spark, tables_dir), start, end)
 
 
-def daily_subscription_kpis_job(spark: SparkSession, tables_dir: str, day: str = "2025-09-30") -> DataFrame:
-    return daily_subscription_kpis(_subs(spark, tables_dir), day)
+def daily_subscription_kpis_job(
+    spark: SparkSession, tables_dir: str, day: str = "2025-09-30", table: str | None = None
+) -> DataFrame:
+    """Put the day's metrics into the metrics table, in place of an earlier run's."""
+    rows = daily_subscription_kpis(_subs(spark, tables_dir), day)
+    return replace_where(rows, output_table(spark, table, "daily-metrics"), F.col("date") == lit_date(day))
 
 
 def kpi_period_comparison_job(

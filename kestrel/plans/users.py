@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.columns import lit_date, local_date
 from kestrel.operators.core import latest_per_key
+from kestrel.operators.tables import output_table, read_table, replace_where, upsert
 from kestrel.session import prepare
 from kestrel.settings import DEFAULT
 from kestrel.sources.tables import Tables
@@ -286,24 +287,32 @@ def profile_counts_job(spark: SparkSession, tables_dir: str, as_of: str = "2026-
     return profile_counts(_docs(spark, tables_dir), as_of)
 
 
-def kids_profile_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kids_profile_state(_docs(spark, tables_dir))
+def kids_profile_state_job(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Upsert every user's latest state into the state table and return the table."""
+    root = output_table(spark, table, "kids-profiles")
+    upsert(spark, root, kids_profile_state(_docs(spark, tables_dir)), ["user_id"])
+    return read_table(spark, root)
 
 
 def kids_profile_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kids_profile_totals(kids_profile_state(_docs(spark, tables_dir)))
 
 
-def user_extract_daily_job(spark: SparkSession, tables_dir: str, day: str = "2026-01-15") -> DataFrame:
-    return user_extract_daily(_docs(spark, tables_dir), day)
+def user_extract_daily_job(spark: SparkSession, tables_dir: str, day: str = "2026-01-15", table: str | None = None) -> DataFrame:
+    """Replace the documents updated on ``day`` in the raw extract table."""
+    rows = user_extract_daily(_docs(spark, tables_dir), day)
+    return replace_where(rows, output_table(spark, table, "user-extract"), F.to_date(parse_iso("updatedAt")) == lit_date(day))
 
 
 def user_dimension_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_dimension_history(_docs(spark, tables_dir))
 
 
-def crm_payload_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return crm_payload_batches(crm_custom_attributes(_docs(spark, tables_dir)))
+def crm_payload_batches_job(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Write the batches to the outbox table. They hold every user's current
+    attributes, so they take the place of batches not sent yet."""
+    batches = crm_payload_batches(crm_custom_attributes(_docs(spark, tables_dir)))
+    return replace_where(batches, output_table(spark, table, "crm-outbox"), F.lit(True))
 
 
 _LATEST_DOCS_SQL = """
