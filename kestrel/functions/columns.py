@@ -92,14 +92,6 @@ def has_param(params: str | Column, key: str) -> Column:
     return F.exists(col(params), lambda p: p["key"] == F.lit(key))
 
 
-def null_guarded_greatest(*cols: Column) -> Column:
-    """GREATEST that is null when any input is null."""
-    any_null = None
-    for c in cols:
-        any_null = c.isNull() if any_null is None else (any_null | c.isNull())
-    return F.when(any_null, F.lit(None)).otherwise(F.greatest(*cols))
-
-
 def month_diff(a: str | Column, b: str | Column) -> Column:
     """Calendar month boundaries crossed from ``b`` to ``a``."""
     return (F.year(col(a)) - F.year(col(b))) * 12 + (F.month(col(a)) - F.month(col(b)))

@@ -88,17 +88,6 @@ def fx_convert(
     return out
 
 
-def fx_convert_forward(
-    df: DataFrame,
-    fx: DataFrame,
-    currency: str | Column,
-    on_date: str | Column,
-    base_currency: str = "TRY",
-) -> DataFrame:
-    """Alias kept for symmetry with other as-of joins (backward direction)."""
-    return fx_convert(df, fx, currency, on_date, base_currency)
-
-
 def explode_days(df: DataFrame, start: Column, end: Column, day_col: str = "day") -> DataFrame:
     """One row per day of ``[start, end]``; empty when ``start > end``.
 
@@ -110,18 +99,42 @@ def explode_days(df: DataFrame, start: Column, end: Column, day_col: str = "day"
     )
 
 
-def clipped_days(
+def winning_spans(
     df: DataFrame,
+    key: str,
     first: Column,
     last: Column,
     period_start: str,
     period_end: str,
-    day_col: str = "day",
+    order: Sequence[Column],
 ) -> DataFrame:
-    """Explode ``[first, last]`` clipped to the period ``[period_start, period_end]``."""
+    """Spans ``[lo, hi]`` of days on which each row is its key's winner.
+
+    Rows cover ``[first, last]``, clipped to the period; on each day the first
+    covering row by ``order`` wins. ``order`` must put later starts first.
+    While no row ends before an older one, a row wins until the next one
+    starts, so a yearly plan is one row here, not 365. Only keys with a row
+    that ends inside an older one are settled day by day. Rows of equal span
+    are reduced first, which bounds the rows of a key by the calendar.
+    """
     lo = F.greatest(first, F.to_date(F.lit(period_start)))
     hi = F.least(last, F.to_date(F.lit(period_end)))
-    return explode_days(df.filter(first.isNotNull() & last.isNotNull()), lo, hi, day_col)
+    rows = df.filter(first.isNotNull() & last.isNotNull()).withColumn("lo", lo).withColumn("hi", hi).filter("lo <= hi")
+    rows = latest_per_key(rows, [key, "lo", "hi"], order)
+    newer = F.lag(F.struct("lo", "hi")).over(Window.partitionBy(key).orderBy(*order))
+    rows = rows.withColumn("_newer", newer)
+    inside = F.max(F.col("_newer.hi") < F.col("hi")).over(Window.partitionBy(key))
+    days = F.transform(F.sequence("lo", "hi"), lambda d: F.struct(d.alias("lo"), d.alias("hi")))
+    until_next = F.struct(F.col("lo"), F.least("hi", F.date_sub("_newer.lo", 1)).alias("hi"))
+    spans = (
+        rows.withColumn("_inside", inside)
+        .withColumn("_span", F.explode(F.when(F.col("_inside"), days).otherwise(F.array(until_next))))
+        .withColumn("lo", F.col("_span.lo"))
+        .withColumn("hi", F.col("_span.hi"))
+        .drop("_newer", "_inside", "_span")
+        .filter("lo <= hi")
+    )
+    return latest_per_key(spans, [key, "lo"], order)
 
 
 def month_spine(spark_df: DataFrame, start: str, end: str, name: str = "month") -> DataFrame:
@@ -201,11 +214,3 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], empt
         cond = part if cond is None else cond & part
     kept = target.join(src_keys, cond, "left_anti")
     return kept.unionByName(source.select(*target.columns))
-
-
-def null_safe_equal(left: DataFrame | None, right: DataFrame | None, cols: Sequence[str], lp: str, rp: str) -> Column:
-    cond = None
-    for c in cols:
-        part = F.col(f"{lp}{c}").eqNullSafe(F.col(f"{rp}{c}"))
-        cond = part if cond is None else cond & part
-    return cond

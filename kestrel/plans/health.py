@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import lit_date, local_date, norm, utc_date
-from kestrel.operators.core import clipped_days, latest_per_key, month_spine
+from kestrel.operators.core import explode_days, latest_per_key, month_spine, winning_spans
 from kestrel.plans.users import latest_docs, parse_iso
 from kestrel.session import prepare
 from kestrel.sources.tables import Tables
@@ -48,15 +48,22 @@ def subscription_health_daily(subs: DataFrame, start: str = "2025-01-01", end: s
         & (F.coalesce(norm("payment_option"), F.lit("")) != "PREPAID")
         & (utc_date("valid_until") <= F.add_months(lit_date(as_of), 24))
     ).withColumn("_end", active_end())
-    days = clipped_days(rows, local_date("created_at"), local_date("_end"), start, end, "day")
-    state = latest_per_key(days, ["user_id", "day"], [F.col("created_at").desc(), F.col("inserted_date").desc(), F.col("status").asc()])
+    order = [F.col("created_at").desc(), F.col("inserted_date").desc(), F.col("status").asc()]
+    state = winning_spans(rows, "user_id", local_date("created_at"), local_date("_end"), start, end, order)
     first = rows.groupBy("user_id").agg(F.min(local_date("created_at")).alias("_first"))
-    st = F.col("status")
-    per_day = state.join(first, "user_id").groupBy("day").agg(
-        *[F.count(F.when(st == s, 1)).alias(f"{s.lower()}_users") for s in HEALTH_STATUSES],
-        F.count(F.when(st.isin("ACTIVE", "CANCELED") & (local_date("valid_until") >= F.col("day")), 1)).alias("paid_users"),
-        F.count(F.when((st == "IN_GRACE") | ((st != "EXPIRED") & (local_date("valid_until") < F.col("day"))), 1)).alias("grace_users"),
-        F.avg(F.datediff("day", "_first")).alias("mean_tenure_days"),
+    # Users with the same span, status and paid days are counted before the
+    # span is spread over its days. Tenure is a difference of day numbers.
+    paid_to = F.greatest(F.date_sub("lo", 1), F.least("hi", local_date("valid_until")))
+    alike = state.join(first, "user_id").groupBy("lo", "hi", "status", paid_to.alias("paid_to")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.unix_date("_first")).alias("first_days")
+    )
+    st, n = F.col("status"), F.col("n")
+    paid = F.col("paid_to") >= F.col("day")
+    per_day = explode_days(alike, F.col("lo"), F.col("hi")).groupBy("day").agg(
+        *[F.sum(F.when(st == s, n)).alias(f"{s.lower()}_users") for s in HEALTH_STATUSES],
+        F.sum(F.when(st.isin("ACTIVE", "CANCELED") & paid, n)).alias("paid_users"),
+        F.sum(F.when((st == "IN_GRACE") | ((st != "EXPIRED") & ~paid), n)).alias("grace_users"),
+        (F.sum(n * F.unix_date("day") - F.col("first_days")) / F.sum(n)).alias("mean_tenure_days"),
     )
     furthest = latest_per_key(rows, ["user_id"], [F.col("valid_until").desc(), F.col("inserted_date").desc(), F.col("status").asc()])
     churn = (

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import lit_date, local_date
-from kestrel.operators.core import clipped_days, latest_per_key
+from kestrel.operators.core import explode_days, latest_per_key
 from kestrel.plans import subscribers
 from kestrel.sources.tables import Tables
 
@@ -18,7 +18,7 @@ def brute_force_series(subs, start, end):
     daily = latest_per_key(rows, ["user_id", "load_day"], subscribers.kpi_state_order())
     iv = daily.withColumn("_next", F.lead("load_day").over(Window.partitionBy("user_id").orderBy("load_day")))
     last = F.coalesce(F.date_sub(F.col("_next"), 1), lit_date(end))
-    sd = clipped_days(iv, F.col("load_day"), last, start, end, "date")
+    sd = explode_days(iv, F.greatest("load_day", lit_date(start)), F.least(last, lit_date(end)), "date")
     d, st = F.col("date"), F.col("status")
     created = local_date("created_at")
     paid = st.isin("ACTIVE", "CANCELED") & F.col("subscription_plan_id").isNotNull()
