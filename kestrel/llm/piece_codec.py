@@ -32,7 +32,7 @@ MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 BASE = 1_000_003
 # Words that a task remembers, and characters of words that it encodes at once; both bound memory.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 CHARS_AT_ONCE = 1 << 17
 # Longer words (texts without spaces) are merged with a heap, in n log n steps.
 LONG_WORD = 64
@@ -217,20 +217,26 @@ class PieceModel:
         return sentencepiece.SentencePieceProcessor(model_proto=self.model)
 
     def encode(self, texts: list[str], memory: dict[str, bytes] | None = None) -> list[np.ndarray]:
-        """Ids of each text. ``memory`` keeps words between calls."""
+        """Ids of each text. ``memory`` keeps words between calls, but only those
+        that several texts of a call share: most words of a corpus never return."""
         memory = {} if memory is None else memory
-        split = [self.words_of(t) for t in texts]
-        new = list(set().union(*split) - memory.keys())
-        if len(memory) + len(new) > REMEMBERED:
+        if len(memory) > REMEMBERED:
             memory.clear()
-            new = list(set().union(*split))
-        memory.update(self.encode_words(new))
+        split = [self.words_of(t) for t in texts]
+        new, shared = set(), set()
+        for words in split:
+            own = set(words).difference(memory)
+            shared |= new & own
+            new |= own
+        memory.update(self.encode_words(list(new)))
         out = []
         for words in split:
             ids = np.frombuffer(b"".join(map(memory.__getitem__, words)), np.int32)
             if not self.bytes and len(ids):  # neighbouring unknown characters are one piece
                 ids = ids[np.r_[True, (ids[1:] != self.unknown) | (ids[:-1] != self.unknown)]]
             out.append(ids)
+        for word in new - shared:
+            del memory[word]
         return out
 
     def decode(self, ids) -> str:
