@@ -52,7 +52,7 @@ def promotion_code_usage(subs: DataFrame, promos: DataFrame) -> DataFrame:
         (F.col("amount") > 101)
         & F.col("free_trial_end_date").isNotNull()
         & (F.col("valid_until") >= F.col("free_trial_end_date") + F.make_interval(days=F.lit(30)))
-    ).select("user_id", norm("payment_option").alias("payment_option"))
+    ).select("user_id", norm("payment_option").alias("payment_option")).distinct()
     q = (
         members.join(qualifying, "user_id")
         .groupBy("promotion_id", "payment_option")
