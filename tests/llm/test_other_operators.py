@@ -84,6 +84,26 @@ def test_later_copies_of_a_passage_go(docs_of, odd_docs):
     assert spans.without_repeats(odd_docs.limit(0)).count() == 0
 
 
+def test_long_passages_go_wherever_they_start(docs_of):
+    rng = random.Random(4)
+    some = lambda n: ["".join(rng.choice("abcdef") for _ in range(6)) for _ in range(n)]
+    shared, rows = some(400), []
+    for i in range(60):
+        at, n = rng.randrange(300), rng.choice([49, 50, 51, 90])
+        rows.append((i, some(rng.randrange(1, 40)) + shared[at:at + n] + some(rng.randrange(1, 40))))
+    middle = some(60)
+    middle[20] += "."  # 50 words around one full stop, so without any whole sentence
+    rows += [(100 + i, some(9) + middle[i:i + 50 + i] + some(9)) for i in range(3)]
+    seen, want = set(), {}
+    for i, words in rows:
+        windows = [tuple(words[k:k + 50]) for k in range(len(words) - 49)]
+        gone = {k + j for k, w in enumerate(windows) if w in seen for j in range(50)}
+        seen.update(windows)
+        want[i] = [w for k, w in enumerate(words) if k not in gone]
+    found = {r["doc_id"]: r["text"].split() for r in spans.without_repeats(docs_of([(i, " ".join(w)) for i, w in rows])).collect()}
+    assert found == want and sum(map(len, want.values())) < sum(len(w) for _, w in rows) - 500
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "é" * 800
     rows = [(1, "http://a", big), (2, None, big), (3, "http://c", "small"), (4, "http://d", "small"), (5, "http://e", None), (6, "http://f", ""), (9, "http://g\r\nx: y", big), (None, "http://h", "x")]
