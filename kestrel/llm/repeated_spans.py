@@ -139,7 +139,8 @@ def without_repeats(
     occurred before, wherever in a sentence they start.
     The occurrence of the smallest id, then of the first place, stays. Case and
     white space don't matter. Rows that repeat an id and a text count as one
-    document. A text that is all repeats becomes empty; null texts stay null.
+    document; each row without an id is one of its own, behind those with ids.
+    A text that is all repeats becomes empty; null texts stay null.
     """
 
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -183,7 +184,10 @@ def without_repeats(
         return ((starts[i], starts[i + passage_words]) for i, h in zip(at, run) if i < len(own) and own[i] == h)
 
     texts_of = lambda rows: rows.select(F.col("_own").alias("id"), F.col(f"_row.`{text_col}`").alias("text"))
-    rows = docs.select(F.struct("*").alias("_row"), F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(-1)).alias("_own"), F.lit(0).alias("_n"))
+    rows = docs.select(F.struct("*").alias("_row"), F.col(f"`{id_col}`").cast("long").alias("_own"), F.lit(0).alias("_n"))
+    # Kept once, so that every later step sees the same numbers.
+    numbered = settled(rows.filter("_own is null").withColumn("_own", F.lit(1 << 62) + F.monotonically_increasing_id()))
+    rows = rows.filter("_own is not null").unionByName(numbered)
 
     spans = _later_places(settled(texts_of(rows).mapInPandas(places, "run long, id long, at int")))
     rows = _of_documents(rows, spans, "left_anti").unionByName(settled(_cut(rows, spans, text_col, of_sentences)))

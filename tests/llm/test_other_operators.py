@@ -104,6 +104,14 @@ def test_long_passages_go_wherever_they_start(docs_of):
     assert found == want and sum(map(len, want.values())) < sum(len(w) for _, w in rows) - 500
 
 
+def test_rows_without_an_id_are_documents_of_their_own(docs_of):
+    text = "".join(f"Sentence {name} has a few words. " for name in ["one", "two", "three", "four"])
+    lost = spans.without_repeats(docs_of([(None, text)] * 3 + [(None, None)])).collect()
+    assert sorted(r["text"] for r in lost if r["text"] is not None) == ["", "", text] and len(lost) == 4
+    found = spans.without_repeats(docs_of([(None, text), (8, text), (None, text)])).collect()
+    assert {(r["doc_id"], r["text"]) for r in found} == {(8, text), (None, "")}
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "é" * 800
     rows = [(1, "http://a", big), (2, None, big), (3, "http://c", "small"), (4, "http://d", "small"), (5, "http://e", None), (6, "http://f", ""), (9, "http://g\r\nx: y", big), (None, "http://h", "x")]
