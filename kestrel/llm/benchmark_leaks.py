@@ -60,12 +60,12 @@ def _spaced(text: str | None) -> str:
     return f" {' '.join((text or '').lower().split())} "
 
 
-def _leaks(items: list[tuple[int, str]], share: float):
+def _leaks(items: list[tuple[int | None, str]], share: float):
     """Function over batches of texts that finds the given items."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, found_in = {}, {}
-        for item, text in items:
+        for item, (_, text) in enumerate(items):  # ids may repeat or be null
             split = _spaced(text).split()
             if split:
                 known[item] = split, edit_budget(len(split), share)
@@ -97,7 +97,8 @@ def _leaks(items: list[tuple[int, str]], share: float):
                         if edits <= budget:
                             best[item] = min(best.get(item, (edits, begin + stop)), (edits, begin + stop))
                 rows += [(doc, mark, item, edits, len(known[item][0]), stop) for item, (edits, stop) in best.items()]
-            yield pd.DataFrame(rows, columns=["id", "mark", "item_id", "edits", "item_words", "end_word"])
+            found = pd.DataFrame(rows, columns=["id", "mark", "item_id", "edits", "item_words", "end_word"])
+            yield found.assign(item_id=pd.array([items[i][0] for i in found["item_id"]], "Int64"))
 
     return search
 
@@ -112,9 +113,10 @@ def benchmark_leaks(
     Case and the amount of white space don't matter. Items of fewer than eight
     words must appear unchanged; items and texts without words match nothing.
     Repeated rows are searched like any others. ``benchmark`` has ``item_id``
-    and ``text`` and is taken in blocks, so any number of items works.
+    and ``text`` and is taken in blocks, so any number of items works. Texts that
+    share an id, or have none, are items of their own.
     """
-    items = settled(benchmark.filter("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text").distinct())
+    items = settled(benchmark.filter("text is not null").select(F.col("item_id").cast("long"), "text").distinct())
     blocks = max(1, math.ceil(items.count() / items_at_once))
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), row_mark(docs).alias("mark"), F.col(f"`{text_col}`").alias("text"))
     found = None

@@ -43,6 +43,15 @@ def test_finds_every_quote_within_the_budget(spark, docs_of):
     assert {r["doc_id"] for r in b.clean_documents(docs_of(rows), benchmark).collect()} == set(range(300)) - {d for d, _ in want}
 
 
+def test_items_that_share_an_id_or_have_none(spark, docs_of):
+    texts = ["one red fox ran over the old stone bridge", "two grey owls sat in the tall dark tree", "six blue fish swam under the small wooden boat"]
+    benchmark = spark.createDataFrame([(2**60 + 1, texts[0]), (2**60 + 1, texts[1]), (None, texts[2])], "item_id long, text string")
+    docs = docs_of([(i, f"before {t} after") for i, t in enumerate(texts)] + [(None, texts[2]), (9, "nothing of them")]).coalesce(1)
+    found = {(r["doc_id"], r["item_id"]) for r in b.benchmark_leaks(docs, benchmark).collect()}
+    assert found == {(0, 2**60 + 1), (1, 2**60 + 1), (2, None), (None, None)}
+    assert [r["doc_id"] for r in b.clean_documents(docs, benchmark).collect()] == [9]
+
+
 def test_odd_rows(spark, odd_docs):
     benchmark = spark.createDataFrame([(1, "said twice"), (2, "nine ten. one two three four five six seven")], "item_id long, text string")
     assert sorted((r["doc_id"], r["item_id"]) for r in b.benchmark_leaks(odd_docs, benchmark).collect()) == [(5, 1), (5, 1), (6, 2)]
