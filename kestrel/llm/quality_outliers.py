@@ -25,6 +25,8 @@ from kestrel.sources.tables import load
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 GROUP = ["_lang", "_source"]
+# Stands for all languages and sources.
+EVERY = "\x00every"
 # Distance bins per doubling of the squared distance.
 BINS = 16
 
@@ -125,7 +127,7 @@ def _estimates(moments: DataFrame, stats: Sequence[str], floor: float) -> DataFr
 
 
 def robust_distances(
-    rows: DataFrame, stats: Sequence[str], share: float = 0.75, steps: int = 5, floor: float = 0.05, least_rows: int = 100
+    rows: DataFrame, stats: Sequence[str], share: float = 0.75, steps: int = 5, floor: float = 0.05, least_rows: int = 40
 ) -> DataFrame:
     """``rows`` with ``distance2``, the squared robust distance from the centre
     of their language and source (columns ``_lang`` and ``_source``).
@@ -133,16 +135,22 @@ def robust_distances(
     Starts from medians, then repeats concentration steps: bin the distances,
     take the nearest bins that hold ``share`` of the group, and estimate anew
     from their moments. A source with fewer than ``least_rows`` rows joins the
-    other small ones of its language; if those are too few as well, nothing can
-    be said and the distance is null.
+    other small ones of its language; if those are too few as well, they are held
+    against all rows. Only in a table of fewer rows is the distance null.
     """
     p = len(stats)
     sizes = settled(rows.groupBy(*GROUP).agg(F.count("*").alias("_n")))
     pooled = sizes.select(*GROUP, F.when(F.col("_n") >= least_rows, F.col("_source")).otherwise("\x00small").alias("_pool"), "_n")
-    known = pooled.groupBy("_lang", "_pool").agg(F.sum("_n").alias("_n")).filter(F.col("_n") >= least_rows).drop("_n")
-    pools = settled(pooled.drop("_n").join(if_small(settled(known)), ["_lang", "_pool"]))
-    rows = rows.join(if_small(pools), GROUP, "left").drop("_source").withColumnRenamed("_pool", "_source")
+    known = pooled.groupBy("_lang", "_pool").agg(F.sum("_n").alias("_all")).filter(F.col("_all") >= least_rows)
+    enough = (sizes.agg(F.sum("_n")).first()[0] or 0) >= least_rows
+    own, rest = F.col("_all").isNotNull(), F.lit(EVERY if enough else None).cast("string")
+    pools = settled(pooled.join(if_small(settled(known)), ["_lang", "_pool"], "left").select(
+        *GROUP, F.when(own, F.col("_lang")).otherwise(rest).alias("_to_lang"), F.when(own, F.col("_pool")).otherwise(rest).alias("_to_source"),
+    ))
+    rows = rows.join(if_small(pools), GROUP, "left").drop(*GROUP).withColumnsRenamed({"_to_lang": "_lang", "_to_source": "_source"})
     fit = rows.filter("_source is not null")
+    if not pools.filter(F.col("_to_lang") == EVERY).isEmpty():
+        fit = fit.filter(F.col("_lang") != EVERY).unionByName(fit.withColumns({c: F.lit(EVERY) for c in GROUP}))
 
     middles = fit.groupBy(*GROUP).agg(*[F.percentile_approx(s, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(s) for s in stats])
     widths = [F.greatest((F.col(s)[2] - F.col(s)[0]) / 1.349, F.lit(floor)) for s in stats]
@@ -179,7 +187,7 @@ def quality_verdicts(
     Fewer than 20 words, or over 30 % of words in repeated windows, fail the
     base rules. Of the rest, a document is rejected if a normal bulk would put
     less than ``tail`` of its texts so far out. Null languages and sources count
-    as empty names; groups too small to judge keep everything that passed.
+    as empty names; a table too small to judge keeps everything that passed.
     """
     counted = text_statistics(docs, text_col)
     mark = F.xxhash64(*[F.col(f"_row.`{c}`") for c in docs.columns])

@@ -49,6 +49,15 @@ def test_distance_follows_correlation(spark):
     assert far[(1.5, -1.5)] > 100 and far[(1.5, 1.5)] < 15
 
 
+def test_small_sources_and_languages_are_judged(spark):
+    rng = random.Random(5)
+    groups = [("en", "large")] * 300 + [("en", "small")] * 50 + [("fi", "few")] * 5
+    rows = [(*g, rng.gauss(5 if g[1] == "small" else 0, 1)) for g in groups] + [("en", "small", 40.0), ("fi", "few", 60.0)]
+    found = q.robust_distances(spark.createDataFrame(rows, "_lang string, _source string, a double"), ["a"]).collect()
+    assert len(found) == len(rows) and all(r["distance2"] is not None for r in found)
+    assert {r["a"] for r in found if r["distance2"] > 50} == {40.0, 60.0}
+
+
 def test_empty_table_and_small_groups(docs_of):
     assert q.quality_verdicts(docs_of([]).filter(F.lit(False))).count() == 0
     assert q.passing_documents(docs_of([(1, "a b c d e f g h i j k l m n o p q r s t u v")])).count() == 1
