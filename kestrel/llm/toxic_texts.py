@@ -44,6 +44,7 @@ PATTERNS = ("aimed at you", "masked swearing", "shouting", "several abusive word
 YOU = {"you", "you're", "your", "u", "tú", "eres", "tu", "vous", "du", "bist"}
 MASKED = re.compile(r"(?<!\w)[a-z]+\*{2,}[a-z]+(?!\w)", re.I)
 ABUSIVE = {w for words in LEXICONS.values() for w in words.split()}
+LISTED = sorted({zlib.crc32(w.encode()) % DIMENSIONS for w in ABUSIVE})
 
 
 def _hashes(word: str) -> list[int]:
@@ -103,6 +104,20 @@ def posterior(votes: np.ndarray, label: np.ndarray, likely: np.ndarray, rounds:
     return chance, rates, weight
 
 
+def _telling(at: np.ndarray, row: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Which features have clearly more toxic texts than the average, and the
+    listed words. Counted in parts, which bounds the memory for temporary arrays."""
+    usual = (chance.sum() + 1) / (len(chance) + 10)
+    seen, bad = np.zeros(DIMENSIONS), np.zeros(DIMENSIONS)
+    for a in range(0, len(at), 1 << 20):
+        part = at[a:a + (1 << 20)]
+        seen += np.bincount(part, minlength=DIMENSIONS)
+        bad += np.bincount(part, chance[row[a:a + (1 << 20)]], DIMENSIONS)
+    clear = (seen >= 4) & (bad - usual * seen > 2.5 * np.sqrt(seen * usual * (1 - usual)))
+    clear[LISTED] = True
+    return clear
+
+
 def typical_stems(at: np.ndarray, row: np.ndarray, toxic: np.ndarray, most: int = 40, least_texts: int = 4) -> list[int]:
     """Features that nearly only toxic texts have, each adding texts to those before it."""
     at, row = np.divmod(np.unique(at.astype(np.int64) * len(toxic) + row), len(toxic))
@@ -126,23 +141,18 @@ def typical_stems(at: np.ndarray, row: np.ndarray, toxic: np.ndarray, most: int
 def _linear(at: np.ndarray, row: np.ndarray, chance: np.ndarray, rounds: int = 400) -> tuple[dict[int, float], float]:
     """Logistic regression on soft labels: weights by feature, and the constant.
 
-    Only features whose share of toxic texts differs clearly from the average
-    take part. Written abusive words start from, and are drawn to, a weight of
+    Only telling features take part. Written abusive words start from, and are drawn to, a weight of
     their own, so they count even where no training text has them.
     """
     n = max(len(chance), 1)
-    listed = sorted({zlib.crc32(w.encode()) % DIMENSIONS for w in ABUSIVE})
-    usual = (chance.sum() + 1) / (n + 10)
-    seen, bad = np.bincount(at, minlength=DIMENSIONS), np.bincount(at, chance[row], DIMENSIONS)
-    clear = (seen >= 4) & (bad - usual * seen > 2.5 * np.sqrt(seen * usual * (1 - usual)))
-    clear[listed] = True
+    clear = _telling(at, row, chance)
     columns = np.flatnonzero(clear)
     place = np.full(DIMENSIONS, -1)
     place[columns] = np.arange(len(columns))
     used = clear[at]
     x, r = place[at[used]], row[used]
-    start = np.where(np.isin(columns, listed), 3.0, 0.0)
-    weights, constant = start.copy(), float(np.log(usual / (1 - usual)))
+    start = np.where(np.isin(columns, LISTED), 3.0, 0.0)
+    weights, constant = start.copy(), float(np.log((chance.sum() + 1) / (n + 9 - chance.sum())))
     power, constant_power = np.full(len(columns), 1e-10), 1e-10
     for done in range(rounds):
         pace = 0.3 * (1 - done / rounds)
@@ -179,9 +189,15 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     sample = known.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), F.col(f"`{label_col}`").cast("int").alias("label"))
     rows = sample.orderBy(F.xxhash64("id"), "id").limit(training_texts).select("label", evidence("text").alias("e")).select("label", "e.*").toArrow().combine_chunks()
     n, label = rows.num_rows, rows["label"].to_numpy() == 1
-    lists = lambda c: (np.concatenate([x.values.to_numpy()[x.offsets[0].as_py():x.offsets[-1].as_py()] for x in rows[c].chunks] or [np.empty(0, np.int32)]), np.repeat(np.arange(n), rows[c].combine_chunks().value_lengths().to_numpy() if n else []).astype(np.int64))
-    (at, row), (pattern, pattern_row) = lists("stems"), lists("patterns")
 
+    def flat(column: str) -> tuple[np.ndarray, np.ndarray]:
+        """All entries of a column of lists, and the row of each."""
+        lists = rows[column].combine_chunks()
+        return lists.flatten().to_numpy(), np.repeat(np.arange(n, dtype=np.int32), lists.value_lengths().to_numpy())
+
+    (at, row), (pattern, pattern_row) = flat("stems"), flat("patterns")
+    telling = _telling(at, row, label.astype(float))[at]
+    at, row = at[telling], row[telling]
     return _linear(at, row, label_chances(at, row, pattern, pattern_row, label))
 
 
