@@ -57,6 +57,7 @@ CASES = [
     ("health", "payment_retry_outcomes_job", "PAYMENT_RETRY_OUTCOMES_SQL"),
     ("health", "subscription_health_daily_job", "SUBSCRIPTION_HEALTH_DAILY_SQL"),
     ("watch_facts", "watch_facts_unified_job", "WATCH_FACTS_UNIFIED_SQL"),
+    ("identity", "anonymous_event_attribution_job", "ANONYMOUS_EVENT_ATTRIBUTION_SQL"),
 ]
 
 # These reports are legitimately empty at this scale with their default
