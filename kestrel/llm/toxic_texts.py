@@ -123,9 +123,9 @@ def typical_stems(at: np.ndarray, row: np.ndarray, toxic: np.ndarray, most: int
     at, row = np.divmod(np.unique(at.astype(np.int64) * len(toxic) + row), len(toxic))
     bad, good = np.bincount(at[toxic[row]], minlength=DIMENSIONS), np.bincount(at[~toxic[row]], minlength=DIMENSIONS)
     candidates = np.flatnonzero((bad >= least_texts) & (bad > 9 * good))
-    order = np.argsort(at, kind="stable")
-    starts = np.searchsorted(at[order], candidates)
-    texts = {int(c): row[order][s:s + bad[c] + good[c]] for c, s in zip(candidates, starts)}
+    # Distinct pairs are sorted by feature, so the texts of each stand together.
+    starts = np.searchsorted(at, candidates)
+    texts = {int(c): row[s:s + bad[c] + good[c]] for c, s in zip(candidates, starts)}
     open_, chosen = toxic.copy(), []
     while texts and len(chosen) < most:
         gain = {c: int(open_[t].sum()) for c, t in texts.items()}
