@@ -45,7 +45,7 @@ def anonymous_event_attribution_job(spark: SparkSession, tables_dir: str) -> Dat
 ANONYMOUS_EVENT_ATTRIBUTION_SQL = """
 with named as (
   select user_pseudo_id, event_timestamp, event_name, stream_id,
-    coalesce(nullif(user_id, ''), list_filter(user_properties, p -> p.key = 'user_gid' and p.value.string_value <> '')[1].value.string_value) as own
+    coalesce(nullif(user_id, ''), list_filter(user_properties, lambda p: p.key = 'user_gid' and p.value.string_value <> '')[1].value.string_value) as own
   from app_events
 ), known as (
   select user_pseudo_id as device, event_timestamp as instant, min(own) as person
