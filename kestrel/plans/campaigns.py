@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.columns import lit_date, norm, utc_date
 from kestrel.operators.core import latest_per_key
+from kestrel.operators.sweep import latest_state
 from kestrel.plans.users import parse_iso
 from kestrel.session import checkpoint_dir, prepare
 from kestrel.settings import LIFECYCLE_STATUSES
@@ -188,18 +189,20 @@ def campaign_conversions(members: DataFrame, subs: DataFrame) -> DataFrame:
     """Each member's first undiscounted payment after their current validity
     that does not carry the member's own promotion.
 
-    The per-member minimum is an aggregate, so it is combined on the map
-    side before the shuffle even for users with very many log rows.
+    Payments of the validity's last day are compared by the hour. For later days
+    the first payment of each day and set of promotions is enough, so a member
+    meets at most one row per day and set, however many payments the user has.
     """
-    pays = undiscounted_payments(subs)
-    m = members.select(*MEMBER_KEY, "promotionId", F.col("valid_until").alias("member_valid_until"))
-    cand = m.join(pays, "user_id").filter(
-        (F.col("created_at") > F.col("member_valid_until"))
-        & ~F.exists(F.coalesce("applied_promotions", F.array()), lambda p: F.coalesce(p["promotionId"] == F.col("promotionId"), F.lit(False)))
-    )
-    first = cand.groupBy(*MEMBER_KEY).agg(
-        F.min(F.struct("created_at", "valid_until", "amount", "payment_option")).alias("f")
-    )
+    pay = F.struct("created_at", "valid_until", "amount", "payment_option")
+    carried = F.array_sort(F.array_compact(F.array_distinct(F.coalesce("applied_promotions.promotionId", F.array().cast("array<string>")))))
+    pays = undiscounted_payments(subs).select("user_id", utc_date("created_at").alias("day"), carried.alias("carried"), pay.alias("f"))
+    firsts = pays.groupBy("user_id", "day", "carried").agg(F.min("f").alias("f"))
+    m = members.select(*MEMBER_KEY, "promotionId", F.col("valid_until").alias("until"), utc_date("valid_until").alias("last_day"))
+    same_day = m.join(pays.withColumnRenamed("day", "last_day"), ["user_id", "last_day"]).filter(F.col("f.created_at") > F.col("until"))
+    later = m.join(firsts, "user_id").filter(F.col("day") > F.col("last_day"))
+    own = F.coalesce(F.array_contains("carried", F.col("promotionId")), F.lit(False))
+    candidates = [c.filter(~own).select(*MEMBER_KEY, "f") for c in (same_day, later)]
+    first = candidates[0].unionByName(candidates[1]).groupBy(*MEMBER_KEY).agg(F.min("f").alias("f"))
     return first.select(
         *MEMBER_KEY,
         F.col("f.created_at").alias("conversion_created_at"),
@@ -564,23 +567,22 @@ def campaign_daily_cumulative(
     used = running(seg_events(F.col("s"), F.lit(None).cast("date")), "total_used_users")
     active = running(seg_events(F.col("s"), F.col("v")), "active_subscribers")
 
-    def platform_on(df: DataFrame, day_col: str) -> DataFrame:
-        """The member's platform on ``day_col``: the segment covering it."""
-        return df.join(segs.select("user_id", F.col("day").alias("_sd"), F.col("seg_end").alias("_se"), "platform"), "user_id").filter(
-            (F.col(day_col) >= F.col("_sd")) & (F.col("_se").isNull() | (F.col(day_col) <= F.col("_se")))
-        )
+    def platform_on(df: DataFrame) -> DataFrame:
+        """The member's platform on day ``d``: that of the latest segment, since
+        segments follow each other without a gap from the day of joining."""
+        return latest_state(df, segs.select("user_id", F.col("day").alias("d"), "platform"), "user_id", "d", "platform").filter(F.col("platform").isNotNull())
 
-    new = platform_on(m.select("user_id", "campaign", "campaign_detail", F.col("s").alias("d")), "d")
+    new = platform_on(m.select("user_id", "campaign", "campaign_detail", F.col("s").alias("d")))
     churn_rows = subs.filter((F.col("status") == "EXPIRED") & F.col("user_id").isNotNull()).select(
         "user_id", utc_date("created_at").alias("d")
     ).distinct().join(m.select("user_id", "campaign", "campaign_detail", "s"), "user_id").filter(F.col("d") >= F.col("s"))
-    churn = platform_on(churn_rows, "d")
+    churn = platform_on(churn_rows)
     later_pay = subs.filter((F.col("amount") > 0) & F.col("user_id").isNotNull()).select("user_id", "created_at").join(
         m.select("user_id", "campaign", "campaign_detail", "v"), "user_id"
     ).filter(utc_date("created_at") > F.col("v")).groupBy("user_id", "campaign", "campaign_detail").agg(
         F.min(utc_date("created_at")).alias("d")
     )
-    conv = platform_on(later_pay, "d")
+    conv = platform_on(later_pay)
 
     def per_day(df: DataFrame, name: str) -> DataFrame:
         return df.filter(F.col("d").between(p0, p1)).groupBy(*keys, F.col("d").alias("day")).agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.columns import lit_date, local_date, norm, utc_date
 from kestrel.operators.core import explode_days, latest_per_key, month_spine, winning_spans
+from kestrel.operators.sweep import count_covering
 from kestrel.plans.users import latest_docs, parse_iso
 from kestrel.session import prepare
 from kestrel.sources.tables import Tables
@@ -109,14 +110,14 @@ def monthly_growth_engagement(subs: DataFrame, watch: DataFrame, docs: DataFrame
     vd = w.groupBy("user_id", "event_date").agg(F.sum("watch_time_second").alias("s")).filter(F.col("s") >= 300)
     trials = subs.filter(F.col("free_trial_start_date").isNotNull() & F.col("free_trial_end_date").isNotNull()).select(
         "user_id", local_date("free_trial_start_date").alias("ts"), local_date("free_trial_end_date").alias("te")
-    ).distinct()
-    paid_iv = paid_rows.select("user_id", local_date("created_at").alias("ps"), local_date("valid_until").alias("pe")).distinct()
-    in_trial = vd.join(trials, "user_id").filter(F.col("event_date").between(F.col("ts"), F.col("te"))).select("user_id", "event_date").distinct()
-    in_paid = vd.join(paid_iv, "user_id").filter(F.col("event_date").between(F.col("ps"), F.col("pe"))).select("user_id", "event_date").distinct()
+    )
+    paid_iv = paid_rows.select("user_id", local_date("created_at").alias("ps"), local_date("valid_until").alias("pe"))
+    spans = trials.select("user_id", F.lit("trial").alias("kind"), F.col("ts").alias("lo"), F.col("te").alias("hi")).unionByName(
+        paid_iv.select("user_id", F.lit("paid").alias("kind"), F.col("ps").alias("lo"), F.col("pe").alias("hi"))
+    )
     kinds = (
-        vd.join(in_trial.withColumn("_t", F.lit(True)), ["user_id", "event_date"], "left")
-        .join(in_paid.withColumn("_p", F.lit(True)), ["user_id", "event_date"], "left")
-        .withColumn("kind", F.when(F.col("_t"), "trial").when(F.col("_p"), "paid"))
+        count_covering(vd, spans, "user_id", "event_date", ["trial", "paid"])
+        .withColumn("kind", F.when(F.col("trial") > 0, "trial").when(F.col("paid") > 0, "paid"))
         .filter(F.col("kind").isNotNull())
     )
     active = kinds.groupBy(F.trunc("event_date", "month").alias("month")).agg(
