@@ -23,13 +23,13 @@ from kestrel.sources.tables import load
 
 # Test items whose pieces are searched for in one pass over the texts.
 ITEMS_AT_ONCE = 20_000
-# Words that a piece has at least; shorter ones hit everywhere.
-PIECE_WORDS = 4
+# Items of fewer words must appear unchanged; with an edit they would match everyday phrases.
+UNCHANGED_BELOW = 8
 
 
 def edit_budget(n_words: int, share: float) -> int:
-    """Word edits allowed: ``share`` of the item, as far as pieces stay long enough."""
-    return max(0, min(int(share * n_words), n_words // PIECE_WORDS - 1))
+    """Word edits allowed: ``share`` of the item, none in very short ones."""
+    return int(share * n_words) if n_words >= UNCHANGED_BELOW else 0
 
 
 def pieces(item: list[str], budget: int) -> list[tuple[int, list[str]]]:

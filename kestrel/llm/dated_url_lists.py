@@ -33,19 +33,25 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 def judged(captures: DataFrame, entries: DataFrame, url_col: str = "url", fetched_col: str = "fetched") -> DataFrame:
     """``captures`` with ``lists``, the sorted names of the lists that held the
-    host or a parent domain of it on the day of the fetch, and ``blocked``.
-
-    A capture without readable host or fetch time matches nothing. Intervals are
-    cut by month, so that a host with a long history meets few of them.
+    host or a parent domain of it on the day of the fetch, and ``blocked``. Input
+    columns of these names are replaced. Days are UTC days, whatever the session's
+    time zone.
+
+    A capture without readable host or fetch time matches nothing, nor does a host
+    longer than the 253 characters that names may have. Intervals are cut by month,
+    so that a host with a long history meets few of them. Domains on no list, such as
+    most top-level ones, are left out before the join.
     """
     month = lambda day: F.year(day) * 12 + F.month(day)
-    rows = captures.select(F.struct("*").alias("_row"), host_of(F.col(f"`{url_col}`")).alias("_host"), F.to_date(F.col(f"`{fetched_col}`")).alias("_day"))
-    visits = settled(rows.filter("_host is not null and _day is not null").select("_host", "_day").distinct())
+    rows = captures.select(F.struct("*").alias("_row"), host_of(F.col(f"`{url_col}`")).alias("_host"), F.date_from_unix_date(F.floor(F.unix_seconds(F.col(f"`{fetched_col}`")) / 86400).cast("int")).alias("_day"))
+    visits = settled(rows.filter("length(_host) <= 253 and _day is not null").select("_host", "_day").distinct())
     labels = F.split("_host", r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    periods = settled(validity_intervals(entries))
     asked = visits.select("_host", "_day", F.explode(domains).alias("host"), month(F.col("_day")).alias("month"))
+    asked = asked.join(if_small(periods.select("host").distinct()), "host", "left_semi")
     latest = visits.agg(F.max("_day").alias("latest"))
-    spans = validity_intervals(entries).crossJoin(F.broadcast(latest)).filter("valid_from <= latest")
+    spans = periods.crossJoin(F.broadcast(latest)).filter("valid_from <= latest")
     spans = spans.withColumn("month", F.explode(F.sequence(month(F.col("valid_from")), month(F.coalesce(F.least("valid_to", "latest"), F.col("latest"))))))
     active = asked.join(spans, ["host", "month"]).filter((F.col("_day") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("_day") < F.col("valid_to"))))
     verdicts = settled(active.groupBy("_host", "_day").agg(F.sort_array(F.collect_set("list")).alias("_lists")))

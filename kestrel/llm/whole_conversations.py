@@ -11,7 +11,9 @@ long conversation is spread over many tasks, and is rendered in parts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.common import settled
@@ -58,12 +60,22 @@ def maximal_conversations(hashed: DataFrame) -> DataFrame:
     return whole.join(inner.unionByName(bounds).distinct(), ["place", "prefix"], "left_anti").select("conv_id")
 
 
+def escaped(text: Column, marker: str) -> Column:
+    """``text`` without ``marker``: a backslash goes behind its first character. Texts
+    that hold such backslashes already get one more, so no two texts become equal."""
+    first, rest = (re.escape(x) for x in (marker[0], marker[1:]))
+    return F.regexp_replace(text, f"{first}(?=\\\\*{rest})", marker[0].replace("$", "\\$") + "\\\\")
+
+
 def rendered(turns: DataFrame, block: int = BLOCK, opening: str = "<|", closing: str = "|>", end: str = "<|end|>") -> DataFrame:
     """``(conv_id, part, n_turns, chat)`` of the maximal conversations. Those of
-    up to ``block`` turns have one part, 0; longer ones continue in the next."""
+    up to ``block`` turns have one part, 0; longer ones continue in the next.
+
+    Markers inside roles and texts are escaped, so different conversations never
+    render alike. ``end`` has to begin like ``opening``."""
     hashed = settled(rolling_hashes(turns, block))
     kept = hashed.join(maximal_conversations(hashed), "conv_id", "left_semi")
-    line = F.concat(F.lit(opening), F.col("role"), F.lit(closing + "\n"), F.col("text"), F.lit(end + "\n"))
+    line = F.concat(F.lit(opening), escaped(escaped(F.col("role"), opening), closing), F.lit(closing + "\n"), escaped(F.col("text"), opening), F.lit(end + "\n"))
     pieces = kept.withColumn("part", F.floor((F.col("place") - 1) / block)).groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("place", line.alias("line")))).alias("lines"))
     return pieces.select("conv_id", "part", F.size("lines").alias("n_turns"), F.array_join("lines.line", "").alias("chat"))
 

@@ -34,7 +34,7 @@ def test_finds_every_quote_within_the_budget(spark, docs_of):
         text = [word() for _ in range(rng.randrange(50))] + item + [word() for _ in range(rng.randrange(50))]
         rows.append((n, "  ".join(text).upper()))
         edits = distance(items[k], text)
-        if edits <= b.edit_budget(len(items[k]), 0.2):
+        if 5 * edits <= len(items[k]):
             want[n, k] = edits
     benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)] + [(90, None), (91, ""), (0, " ".join(items[0]))], "item_id long, text string")
     for at_once in (1000, 7):
@@ -43,6 +43,12 @@ def test_finds_every_quote_within_the_budget(spark, docs_of):
     assert {r["doc_id"] for r in b.clean_documents(docs_of(rows), benchmark).collect()} == set(range(300)) - {d for d, _ in want}
 
 
+def test_ten_words_may_have_two_edits(spark, docs_of):
+    benchmark = spark.createDataFrame([(1, "one two three four five six seven eight nine ten"), (2, "a b c d e f g")], "item_id long, text string")
+    docs = docs_of([(1, "one two three X five six seven Y nine ten"), (2, "one two X four five Y seven eight Z ten"), (3, "a b c d X f g"), (4, "a b c d e f g")])
+    assert sorted((r["doc_id"], r["item_id"], r["edits"]) for r in b.benchmark_leaks(docs, benchmark).collect()) == [(1, 1, 2), (4, 2, 0)]
+
+
 def test_items_that_share_an_id_or_have_none(spark, docs_of):
     texts = ["one red fox ran over the old stone bridge", "two grey owls sat in the tall dark tree", "six blue fish swam under the small wooden boat"]
     benchmark = spark.createDataFrame([(2**60 + 1, texts[0]), (2**60 + 1, texts[1]), (None, texts[2])], "item_id long, text string")
