@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,12 +62,37 @@ def snapshot_copy(spark, source_root: str, target_root: str) -> str:
     return commit(read_table(spark, source_root), target_root)
 
 
-def export_files(df: DataFrame, path: str, fmt: str = "csv") -> None:
-    """Export ``df`` as CSV with a header or as JSON lines (nulls written as
-    JSON null); one folder of part files written by the executors."""
+# Both directions of a CSV form that tells null from an empty text: null is an
+# unquoted empty field. The reader needs a name for it that no text has.
+LOSSLESS = {
+    "header": True, "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "encoding": "UTF-8",
+}
+NO_VALUE = "\ufffe no value \ufffe"
+
+
+def export_files(df: DataFrame, path: str, fmt: str = "csv", partition_by: Sequence[str] = (), file_rows: int = 0) -> None:
+    """Export ``df`` as one folder of part files written by the executors.
+
+    ``csv`` has a header; ``json`` writes nulls as JSON null; ``lossless_csv`` can be
+    read back by ``read_lossless_csv`` with every value equal. With
+    ``partition_by``, each combination of values has its own folder, and only
+    folders that get rows are replaced; else ``path`` must be new. A file
+    holds at most ``file_rows`` rows, if given.
+    """
+    w = df.write.mode("overwrite" if partition_by else "errorifexists").option("maxRecordsPerFile", file_rows)
+    if partition_by:
+        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     if fmt == "csv":
-        df.write.mode("errorifexists").option("header", True).csv(path)
+        w.option("header", True).csv(path)
     elif fmt == "json":
-        df.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
+        w.option("ignoreNullFields", False).json(path)
+    elif fmt == "lossless_csv":
+        w.options(**LOSSLESS).option("nullValue", "").option("emptyValue", '""').csv(path)
     else:
-        raise ValueError("fmt must be csv or json")
+        raise ValueError("fmt must be csv, json or lossless_csv")
+
+
+def read_lossless_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What ``export_files`` wrote as ``lossless_csv``."""
+    return spark.read.schema(schema).options(**LOSSLESS).option("nullValue", NO_VALUE).option("emptyValue", "").option("multiLine", True).option("mode", "FAILFAST").csv(path)
