@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.columns import lit_date, local_date
 from kestrel.operators.core import latest_per_key
-from kestrel.operators.tables import output_table, read_table, replace_where, upsert
+from kestrel.operators.tables import commit, output_table, read_table, replace_where
 from kestrel.session import prepare
 from kestrel.settings import DEFAULT
 from kestrel.sources.tables import Tables
@@ -183,6 +183,24 @@ def user_dimension_history(docs: DataFrame, open_end: str = DEFAULT.open_end) ->
     )
 
 
+def reload_dimension(dim: DataFrame, docs: DataFrame, start: str | None = None) -> DataFrame:
+    """The dimension with all extracts from the UTC day ``start`` on read again.
+
+    A version depends on the extracts before it, so versions opened since are
+    dropped and those they had closed are open again; the extracts then follow in
+    one pass, however many days they are. A daily load names its own day, a
+    repeated one changes nothing, and a missed day is added by starting there.
+    Without ``start`` all extracts are read.
+    """
+    if start is None:
+        return user_dimension_history(docs)
+    since = F.to_timestamp(F.lit(start))
+    earlier = dim.filter(F.col("effective_start") < since)
+    open_then = earlier.filter(F.col("effective_end") >= since).select(docs.columns)
+    followed = user_dimension_history(open_then.unionByName(docs.filter(F.col("etl_date") >= since)))
+    return earlier.filter(F.col("effective_end") < since).unionByName(followed)
+
+
 def scd2_apply(dim: DataFrame, batch: DataFrame, key: str, at_col: str = "etl_date", open_end: str = DEFAULT.open_end) -> DataFrame:
     """One daily step of type-2 history: returns the new dimension.
 
@@ -288,9 +306,11 @@ def profile_counts_job(spark: SparkSession, tables_dir: str, as_of: str = "2026-
 
 
 def kids_profile_state_job(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
-    """Upsert every user's latest state into the state table and return the table."""
+    """Upsert every user's latest state into the state table and return the table.
+    Documents older than a user's last check change nothing."""
     root = output_table(spark, table, "kids-profiles")
-    upsert(spark, root, kids_profile_state(_docs(spark, tables_dir)), ["user_id"])
+    batch = kids_profile_state(_docs(spark, tables_dir))
+    commit(upsert_profile_state(read_table(spark, root, batch.schema), batch), root)
     return read_table(spark, root)
 
 
@@ -304,8 +324,13 @@ def user_extract_daily_job(spark: SparkSession, tables_dir: str, day: str = "202
     return replace_where(rows, output_table(spark, table, "user-extract"), F.to_date(parse_iso("updatedAt")) == lit_date(day))
 
 
-def user_dimension_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return user_dimension_history(_docs(spark, tables_dir))
+def user_dimension_history_job(spark: SparkSession, tables_dir: str, start: str | None = None, table: str | None = None) -> DataFrame:
+    """Bring the dimension table up to date with the extracts from ``start`` on,
+    written as a new version, and return it."""
+    docs, root = _docs(spark, tables_dir), output_table(spark, table, "user-dimension")
+    dim = read_table(spark, root, user_dimension_history(docs).schema)
+    commit(reload_dimension(dim, docs, start), root)
+    return read_table(spark, root)
 
 
 def crm_payload_batches_job(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:

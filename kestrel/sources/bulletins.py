@@ -69,3 +69,17 @@ def reload_rate_range(spark: SparkSession, table_root: str, rates: DataFrame, st
     in_range = F.col("rate_date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
     kept = cur.filter(~in_range)
     return commit(kept.unionByName(rates.filter(in_range).select(*cur.columns)), table_root)
+
+
+def load_fx_bulletins(spark: SparkSession, paths: list[str], root: str, start: str, end: str) -> DataFrame:
+    """Load the bulletin days ``[start, end]`` and return all rates.
+
+    Below ``root`` lie the tables ``rates`` and ``rejects``. The latter reports the
+    files of this load that could not be read, and is empty if all were fine.
+    """
+    from kestrel.operators.tables import commit, read_table
+
+    rates, rejects = scan_fx_bulletins(spark, paths)
+    reload_rate_range(spark, f"{root}/rates", rates, start, end)
+    commit(rejects, f"{root}/rejects")
+    return read_table(spark, f"{root}/rates")
