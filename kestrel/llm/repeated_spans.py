@@ -92,8 +92,9 @@ def picked(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _later_places(every: DataFrame) -> DataFrame:
-    """Of runs (``run``, ``id``, ``at``), those that occurred before, by document."""
-    firsts = settled(every.groupBy("run").agg(F.min(F.struct("id", "at")).alias("first"), F.max(F.struct("id", "at")).alias("last")).filter("first != last").drop("last"))
+    """Of runs (``run``, ``id``, ``at``), those that occurred before, by document.
+    ``every`` is read twice."""
+    firsts = settled(every.groupBy("run").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
     later = every.join(if_small(firsts), "run").filter(F.struct("id", "at") != F.col("first"))
     return settled(later.groupBy("id").agg(F.collect_set(F.struct("at", "run")).alias("spans")))
 
@@ -132,7 +133,8 @@ def without_repeats(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 3, least_words: int = 12, passage_words: int = 50
 ) -> DataFrame:
     """``docs`` with repeated spans cut from the text and ``cut_sentences``, the
-    number of sentences cut in whole or in part.
+    number of sentences cut in whole or in part. An input column of that name is
+    replaced.
 
     First go repeated runs of ``length`` sentences with ``least_words`` words or
     more, then, of what is left, all ``passage_words`` words in a row that
@@ -189,7 +191,8 @@ def without_repeats(
     numbered = settled(rows.filter("_own is null").withColumn("_own", F.lit(1 << 62) + F.monotonically_increasing_id()))
     rows = rows.filter("_own is not null").unionByName(numbered)
 
-    spans = _later_places(settled(texts_of(rows).mapInPandas(places, "run long, id long, at int")))
+    # Hashing sentences again takes less than keeping the hashes of all runs.
+    spans = _later_places(texts_of(rows).mapInPandas(places, "run long, id long, at int"))
     rows = _of_documents(rows, spans, "left_anti").unionByName(settled(_cut(rows, spans, text_col, of_sentences)))
 
     picks = texts_of(rows).mapInPandas(pieces, "piece long, id long, at int")

@@ -110,6 +110,26 @@ def test_later_copies_of_a_passage_go(docs_of, odd_docs):
     assert spans.without_repeats(odd_docs.limit(0)).count() == 0
 
 
+def test_sentence_runs_equal_a_search_of_all_earlier_ones(docs_of):
+    rng = random.Random(9)
+    pool = [" ".join(f"w{rng.randrange(50)}" for _ in range(rng.randrange(1, 9))) + "." for _ in range(7)]
+    talks = {i: [rng.choice(pool) for _ in range(rng.randrange(12))] for i in range(90)}
+    seen, want = set(), {}
+    for i, said in talks.items():
+        gone = set()
+        for at in range(max(1, len(said) - 2) if said else 0):
+            run = said[at:at + 3]
+            if len(" ".join(run).split()) >= 12:
+                if tuple(run) in seen:
+                    gone.update(range(at, at + len(run)))
+                seen.add(tuple(run))
+        want[i] = [s for k, s in enumerate(said) if k not in gone]
+    rows = [(i, " ".join(said)) for i, said in talks.items()]
+    found = spans.without_repeats(docs_of(rows + rows[:5]), passage_words=10**6).collect()
+    assert len(found) == 95 and sum(len(w) < len(talks[i]) for i, w in want.items()) > 20
+    assert all(r["text"].split() == " ".join(want[r["doc_id"]]).split() for r in found)
+
+
 def test_long_passages_go_wherever_they_start(docs_of):
     rng = random.Random(4)
     some = lambda n: ["".join(rng.choice("abcdef") for _ in range(6)) for _ in range(n)]
