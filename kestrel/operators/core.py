@@ -188,6 +188,20 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     )
 
 
+def row_number_in_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Exact 1-based row number inside each group of ``keys``, by ``order``.
+
+    Rows are numbered over the whole table with the keys as first sort columns,
+    so a group that holds a large share of all rows is numbered by many tasks.
+    The group's least number then gives its offset. Null keys form groups too.
+    ``order`` should be total; only equal rows may tie.
+    """
+    ranked = global_row_number(df, [*[F.col(k) for k in keys], *order], name)
+    starts = ranked.groupBy(*[F.col(k).alias(f"_of_{i}") for i, k in enumerate(keys)]).agg(F.min(name).alias("_start"))
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{i}")) for i, k in enumerate(keys)]
+    return ranked.join(starts, same).select(*df.columns, (F.col(name) - F.col("_start") + 1).alias(name))
+
+
 def ntile_of_rank(rank: Column, n: Column, tiles: int) -> Column:
     """NTILE's tile for a 1-based rank among ``n`` rows.
 

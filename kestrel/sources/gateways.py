@@ -132,13 +132,23 @@ def read_virtual_pos_replies(spark: SparkSession, paths: str | Sequence[str]) ->
         valor.alias("valor_date"),
         s("TRANSACTION_TYPE").alias("transaction_type"),
         s("STATUS").alias("status"),
+        s("DESCRIPTION").alias("description"),
         decimal_comma(t["TRANSACTION_AMOUNT"]).alias("transaction_amount"),
         decimal_comma(t["AUTHORIZATION_AMOUNT"]).alias("authorization_amount"),
         decimal_comma(t["COMMISION"]).alias("commission_amount"),
         decimal_comma(t["MERCHANT_COMMISSION_AMOUNT"]).alias("merchant_commission_amount"),
         F.lit("TRY").alias("currency"),
         s("CARD_NUMBER").alias("card_number_masked"),
+        s("CARD_HOLDER_NAME").alias("card_holder_name"),
+        s("CARD_BANK_CODE").alias("card_bank_code"),
+        s("CARD_BANK_NAME").alias("card_bank_name"),
+        s("POS_TYPE").alias("pos_type"),
+        s("TERMINAL_NAME").alias("terminal_name"),
+        s("IS_3D").try_cast("boolean").alias("is_3d"),
         s("INSTALLMENT_COUNT").alias("installment_count"),
+        s("USER_EMAIL").alias("user_email"),
+        s("MERCHANT_CUSTOMER_NO").alias("merchant_customer_no"),
+        s("BANK_RESULT").alias("bank_result"),
         F.coalesce(trx.cast("date"), valor).alias("source_date"),
         F.to_json(t).alias("raw_json"),
     )

@@ -15,14 +15,17 @@ def _write(path, obj):
 def test_virtual_pos_result_as_text_bad_values_and_empty_reply(spark, tmp_path):
     # Made up for the test: two replies, one with the result as JSON text, and an empty one.
     rec = {"OID": "1", "TRX_DATE": "05.08.2025 12:44:53", "VALOR_DATE": "20250806", "TRANSACTION_AMOUNT": "149,90",
-           "COMMISION": "n/a", "TRANSACTION_TYPE": "PAYMENT"}
+           "COMMISION": "n/a", "TRANSACTION_TYPE": "PAYMENT", "CARD_BANK_NAME": " Test Bank ", "TERMINAL_NAME": "", "IS_3D": True,
+           "DESCRIPTION": "monthly plan"}
     _write(tmp_path / "a_20250805.json", {"result": json.dumps({"LIST": [rec]})})
-    _write(tmp_path / "b_20250806.json", {"result": {"RESPONSE_DATA": [dict(rec, OID="2", TRX_DATE="bad")]}})
+    _write(tmp_path / "b_20250806.json", {"result": {"RESPONSE_DATA": [dict(rec, OID="2", TRX_DATE="bad", IS_3D="?")]}})
     _write(tmp_path / "c_20250807.json", {"result": None})
     rows = {r.transaction_id: r for r in gateways.read_virtual_pos_replies(spark, str(tmp_path / "*.json")).collect()}
     assert set(rows) == {"1", "2"}
     assert rows["1"].transaction_amount == 149.9 and rows["1"].commission_amount is None
     assert rows["1"].transaction_ts == dt.datetime(2025, 8, 5, 12, 44, 53)
+    assert (rows["1"].card_bank_name, rows["1"].terminal_name, rows["1"].description) == ("Test Bank", None, "monthly plan")
+    assert rows["1"].is_3d is True and rows["2"].is_3d is None
     assert rows["2"].transaction_ts is None and rows["2"].source_date == dt.date(2025, 8, 6)
 
 
