@@ -1,24 +1,31 @@
 """WARC records in ZIP packages: written by tasks, read by byte range.
 
 Each task packs its pages into one ZIP with two stored (uncompressed) members:
-the WARC file, one gzip member per record, and an index of the records' places.
-A reader never extracts or scans an archive. It finds the central directory from
-the end of the file (ZIP64 too), takes the index member's range, and then reads
+the WARC file, one gzip member per record, and a CDXJ capture index of their places.
+A reader never extracts an archive. It finds the central directory from the end of
+the file (ZIP64 too), takes the ranges of the index members, and then reads
 single records wherever they lie. Records, not archives, are dealt to tasks, so
 one huge archive is read by many.
 
+Packages made elsewhere may hold any number of WARC files, compressed or not, under
+any names. Files that no index names are walked record by record in one task.
+
 Paths are URIs that Arrow's file systems open (local, HDFS, S3, GCS).
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import json
+import re
 import struct
 import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
+from urllib.parse import urlsplit
 
 import pandas as pd
 from pyarrow import fs
@@ -29,7 +36,8 @@ from kestrel.llm.common import if_small, settled
 from kestrel.session import checkpoint_dir
 from kestrel.sources.tables import load
 
-DATA, INDEX = "archive/data.warc.gz", "indexes/records.tsv"
+DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
+CHUNK = 1 << 20
 # Smaller payloads are stored again rather than referred to.
 REVISIT_BYTES = 1000
 
@@ -55,7 +63,8 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
 
 def with_revisits(pages: DataFrame) -> DataFrame:
     """``pages(page_id, url, html)`` with ``refers_to``: for payloads of at least
-    REVISIT_BYTES that occur again, the largest page id that has them."""
+    REVISIT_BYTES that occur again, the largest page id that has them. Repeated
+    rows of that page all stay without one."""
     digest = F.when(F.octet_length("html") >= REVISIT_BYTES, F.sha1(F.encode("html", "UTF-8")))
     rows = pages.select("page_id", "url", "html", digest.alias("digest"))
     latest = rows.filter("digest is not null").groupBy("digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("n")).filter("n > 1").drop("n")
@@ -63,6 +72,18 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     return rows.join(if_small(settled(latest)), "digest", "left").withColumn("refers_to", F.when(F.col("latest") != F.col("page_id"), F.col("latest"))).drop("digest", "latest")
 
 
+def _capture(url: str | None, date: str, start: int, length: int) -> str:
+    """A line of the capture index: sort key (host from its top domain down, then path), time, place."""
+    url = " ".join((url or "").split())
+    try:
+        parts = urlsplit(url)
+        key = f"{','.join(reversed((parts.hostname or '').split('.')))}){parts.path or '/'}{'?' + parts.query if parts.query else ''}".lower().replace(" ", "%20")
+    except ValueError:  # not a URL
+        key = url.replace(" ", "%20")
+    place = {"url": url, "filename": DATA.rpartition("/")[2], "offset": str(start), "length": str(length)}
+    return f"{key} {re.sub('[^0-9]', '', date)} {json.dumps(place)}\n"
+
+
 def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:00Z") -> DataFrame:
     """Writes ``pages(page_id, url, html, refers_to)`` below ``folder`` and
     returns the ``archive`` paths. A task that runs twice leaves a second file
@@ -81,11 +102,11 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
                 packer = zlib.compressobj(3, wbits=31)
                 raw = packer.compress(record(_whole(page), url, (html or "").encode("utf-8", "replace"), _whole(refers), date)) + packer.flush()
                 data.write(raw)
-                index.append(f"{at}\t{len(raw)}\n")
+                index.append(_capture(url, date, at, len(raw)))
                 at += len(raw)
         if package is not None:
             data.close()
-            package.writestr(INDEX, "".join(index))
+            package.writestr(INDEX, "".join(sorted(index)))
             package.close()
             out.close()
             yield pd.DataFrame({"archive": [path]})
@@ -115,7 +136,7 @@ def members(file, size: int) -> dict[str, tuple[int, int]]:
     directory, at, found = read(start, length), 0, {}
     for _ in range(count):
         method, packed, whole, name_len, extra_len, note_len, local = struct.unpack("<10xH8x2I3H8xI", directory[at:at + 46])
-        name, extra = directory[at + 46:at + 46 + name_len].decode(), directory[at + 46 + name_len:at + 46 + name_len + extra_len]
+        name, extra = directory[at + 46:at + 46 + name_len].decode("utf-8", "replace"), directory[at + 46 + name_len:at + 46 + name_len + extra_len]
         while extra:
             kind, n = struct.unpack("<2H", extra[:4])
             if kind == 1:  # 64-bit values, present only for those that the short fields can't hold
@@ -130,21 +151,67 @@ def members(file, size: int) -> dict[str, tuple[int, int]]:
 
 
 def parsed(raw: bytes) -> tuple:
-    """``(page_id, url, record_type, refers_to, payload_bytes, payload_digest, payload)`` of a record."""
-    head, _, block = zlib.decompress(raw, 31).partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    page = lambda name: int(n) if (n := fields.get(name, "").removeprefix("<urn:page:").removesuffix(">")) else None
-    if fields["WARC-Type"] == "revisit":
-        size = next(int(line.split(b":")[1]) for line in http.split(b"\r\n") if line.startswith(b"Content-Length:"))
-        digest, payload = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex(), None
+    """``(page_id, url, record_type, refers_to, payload_bytes, payload_digest, record_id, payload)``
+    of a record. Page numbers are null for records written elsewhere. The payload is what follows
+    the HTTP headers, or the whole block of a record that isn't HTTP, as it was stored."""
+    head, _, block = (zlib.decompress(raw, 31) if raw[:2] == b"\x1f\x8b" else raw).partition(b"\r\n\r\n")
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+    http, payload = b"", block[:int(fields["content-length"])]
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    page = lambda name: int(n[1]) if (n := re.fullmatch("<urn:page:([0-9-]+)>", fields.get(name, ""))) else None
+    if fields["warc-type"] == "revisit":
+        length = re.search(rb"(?im)^content-length:\s*([0-9]+)", http)
+        kind, _, digest = fields.get("warc-payload-digest", "").rpartition(":")
+        digest = base64.b32decode(digest).hex() if kind == "sha1" and len(digest) == 32 else digest or None
+        size, payload = int(length[1]) if length else None, None
     else:
         size, digest = len(payload), hashlib.sha1(payload).hexdigest()
-    return page("WARC-Record-ID"), fields["WARC-Target-URI"], fields["WARC-Type"], page("WARC-Refers-To"), size, digest, payload
+    return page("warc-record-id"), fields.get("warc-target-uri"), fields["warc-type"], page("warc-refers-to"), size, digest, fields.get("warc-record-id"), payload
+
+
+def _indexed(lines: str) -> Iterator[tuple[str, int, int]]:
+    """File name, offset and length of each capture that a CDXJ index lists."""
+    for line in lines.splitlines():
+        if "{" in line and not line.startswith("!"):
+            entry = json.loads(line[line.index("{"):])
+            if {"filename", "offset", "length"} <= entry.keys():
+                yield entry["filename"].rpartition("/")[2], int(entry["offset"]), int(entry["length"])
+
+
+def _walked(file, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Offset and length of each record of a WARC file between two places. A record cut off at the end is left out."""
+    file.seek(start)
+    at, left, packed = start, b"", file.read(2) == b"\x1f\x8b"
+    file.seek(start)
+    while packed:
+        begin, record_end = at, zlib.decompressobj(31)
+        while not record_end.eof:
+            left = left or file.read(min(CHUNK, end - at))
+            if not left:
+                return
+            record_end.decompress(left, CHUNK)
+            rest = record_end.unused_data if record_end.eof else record_end.unconsumed_tail
+            at, left = at + len(left) - len(rest), rest
+        yield begin - start, at - begin
+    while at < end:
+        file.seek(at)
+        head = b""
+        while b"\r\n\r\n" not in head:
+            if not (more := file.read(min(4096, end - at - len(head)))):
+                return
+            head += more
+        head = head[:head.index(b"\r\n\r\n") + 4]
+        length = len(head) + int(re.search(rb"(?im)^content-length:\s*([0-9]+)", head)[1]) + 4
+        if at + length > end:
+            return
+        yield at - start, length
+        at += length
 
 
 def record_places(archives: DataFrame) -> DataFrame:
-    """``(archive, start, length)`` of every record, from the archives' indexes."""
+    """``(archive, start, length)`` of every record, from the archives' capture indexes."""
 
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -152,9 +219,20 @@ def record_places(archives: DataFrame) -> DataFrame:
                 system, name = _open(path)
                 with system.open_input_file(name) as file:
                     inside = members(file, file.size())
-                    file.seek(inside[INDEX][0])
-                    rows = [tuple(map(int, line.split("\t"))) for line in file.read(inside[INDEX][1]).decode().splitlines()]
-                yield pd.DataFrame({"archive": path, "start": [inside[DATA][0] + a for a, _ in rows], "length": [n for _, n in rows]})
+                    data = {n.rpartition("/")[2]: place for n, place in inside.items() if n.lower().endswith((".warc", ".warc.gz"))}
+                    rows, listed = set(), set()
+                    for index, (start, length) in inside.items():
+                        if index.lower().endswith((".cdxj", ".cdxj.gz", ".cdx", ".cdx.gz")):
+                            file.seek(start)
+                            raw = file.read(length)
+                            for warc, offset, size in _indexed((gzip.decompress(raw) if index.lower().endswith(".gz") else raw).decode()):
+                                if warc in data:
+                                    listed.add(warc)
+                                    rows.add((data[warc][0] + offset, size))
+                    for warc in data.keys() - listed:
+                        start, length = data[warc]
+                        rows.update((start + offset, size) for offset, size in _walked(file, start, start + length))
+                yield pd.DataFrame({"archive": path, "start": [a for a, _ in rows], "length": [n for _, n in rows]})
 
     return archives.mapInPandas(places, "archive string, start long, length long")
 
@@ -178,7 +256,7 @@ def read_records(archives: DataFrame, stretch: int = 1 << 20, payloads: bool = T
                             out = []
                     yield pd.DataFrame(out, columns=names, dtype=object)
 
-    columns = ["page_id long", "url string", "record_type string", "refers_to long", "payload_bytes long", "payload_digest string", "payload binary"]
+    columns = ["page_id long", "url string", "record_type string", "refers_to long", "payload_bytes long", "payload_digest string", "record_id string", "payload binary"]
     columns = columns if payloads else columns[:-1]
     names = [c.split()[0] for c in columns]
     # A fixed number of partitions: the places are small, but what they point to is not.

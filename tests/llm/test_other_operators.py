@@ -1,4 +1,5 @@
 import datetime as dt
+import gzip
 import random
 import zipfile
 
@@ -170,6 +171,40 @@ def test_archives_round_trip(spark, tmp_path):
     assert bytes(found[9]["payload"]).decode() == big and found[5]["payload_bytes"] == 0
 
 
+def test_packages_made_elsewhere(spark, tmp_path):
+    """Two WARC files under other names, one of them indexed, with records of a made-up crawler."""
+
+    def foreign(kind, number, body, extra=""):
+        http = kind in ("response", "revisit")
+        block = (b"HTTP/1.1 200 OK\r\nServer: test\r\n\r\n" if http else b"") + body
+        head = f"WARC/1.0\r\nwarc-type:{kind}\r\nWARC-Record-ID: <urn:uuid:{number}>\r\nWARC-Target-URI: http://x/{number}\r\n{extra}"
+        return f"{head}Content-Type: {'application/http; msgtype=response' if http else 'text/plain'}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    packed = [gzip.compress(foreign("response", i, random.Random(i).randbytes(size))) for i, size in enumerate((10, 3_000_000, 0))]
+    plain = [foreign("warcinfo", 10, b"software: test"), foreign("response", 11, b"a\r\n\r\nb" * 2000), foreign("revisit", 12, b"", "WARC-Payload-Digest: sha256:ab\r\n")]
+    index = "".join(f'x)/{i} 2025 {{"filename": "crawl-7.warc.gz", "offset": {sum(map(len, packed[:i]))}, "length": "{len(packed[i])}"}}\n' for i in (0, 1))
+    for name, indexed in (("with", True), ("without", False)):
+        with zipfile.ZipFile(tmp_path / f"{name}.zip", "w") as z:
+            z.writestr("archive/crawl-7.warc.gz", b"".join(packed))
+            z.writestr("more/other.WARC", b"".join(plain) + plain[1][:500])
+            z.writestr("datapackage.json", "{}")
+            if indexed:
+                z.writestr("indexes/a.cdx.gz", gzip.compress(('!meta {"format": "cdxj"}\n' + index).encode()))
+        found = {r["record_id"]: r for r in archives.read_records(spark.createDataFrame([(str(tmp_path / f"{name}.zip"),)], "archive string")).collect()}
+        assert set(found) == {f"<urn:uuid:{i}>" for i in ((0, 1, 10, 11, 12) if indexed else (0, 1, 2, 10, 11, 12))}
+        assert bytes(found["<urn:uuid:1>"]["payload"]) == random.Random(1).randbytes(3_000_000)
+        assert bytes(found["<urn:uuid:11>"]["payload"]) == b"a\r\n\r\nb" * 2000 and found["<urn:uuid:10>"]["payload_bytes"] == 14
+        assert (found["<urn:uuid:12>"]["payload_digest"], found["<urn:uuid:12>"]["payload_bytes"], found["<urn:uuid:12>"]["page_id"]) == ("ab", None, None)
+
+
+def test_archives_of_empty_and_repeated_pages(spark, tmp_path):
+    big = "x" * 1000
+    pages = spark.createDataFrame([(1, "http://[", big, 5, "d"), (2, "u", big, 5, "d"), (2, "u", big, 5, "d")], "page_id long, url string, html string, latest int, digest string")
+    found = archives.read_records(archives.write_archives(archives.with_revisits(pages), str(tmp_path / "w"))).collect()
+    assert sorted((r["page_id"], r["record_type"], r["refers_to"]) for r in found) == [(1, "revisit", 2), (2, "response", None), (2, "response", None)]
+    assert archives.read_records(archives.write_archives(archives.with_revisits(pages.limit(0)), str(tmp_path / "e"))).count() == 0
+
+
 def test_directory_with_64_bit_fields(tmp_path, monkeypatch):
     """Limits lowered so that a small archive needs the long form."""
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
