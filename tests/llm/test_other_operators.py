@@ -131,6 +131,19 @@ def test_sentence_runs_equal_a_search_of_all_earlier_ones(docs_of):
     assert all(r["text"].split() == " ".join(want[r["doc_id"]]).split() for r in found)
 
 
+def test_later_places_of_a_run_that_most_documents_share(spark):
+    """Some places are listed twice."""
+    rng = random.Random(11)
+    places = [(rng.choice([7, 7, 7, 7, rng.randrange(500)]), rng.randrange(3000), rng.randrange(3)) for _ in range(6000)]
+    firsts = {}
+    for run, i, at in sorted(places):
+        firsts.setdefault(run, (i, at))
+    want = {(i, at, run) for run, i, at in places if firsts[run] != (i, at)}
+    every = spark.createDataFrame(places, "run long, id long, at int").repartition(5)
+    found = {(r["id"], s["at"], s["run"]) for r in spans._later_places(every).collect() for s in r["spans"]}
+    assert found == want
+
+
 def test_long_passages_go_wherever_they_start(docs_of):
     rng = random.Random(4)
     some = lambda n: ["".join(rng.choice("abcdef") for _ in range(6)) for _ in range(n)]
