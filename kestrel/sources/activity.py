@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.columns import lit_date
-from kestrel.operators.tables import commit, read_table
-from kestrel.sources.landing import existing_hour_folders, in_hours, scan_json_files
+from kestrel.sources.landing import load_landed_hours
 
 CONSENT_RECORD = T.StructType(
     [
@@ -92,12 +91,6 @@ def normalize_user_actions(records: DataFrame) -> DataFrame:
     )
 
 
-def _folders(spark: SparkSession, root: str, hours: Iterable[dt.datetime] | None) -> list[str]:
-    if hours is None:
-        return [f"{root.rstrip('/')}/success/*/*/*/*"]
-    return existing_hour_folders(spark, root, hours)
-
-
 def load_hours(
     spark: SparkSession, root: str, table_root: str, kind: str, hours: Iterable[dt.datetime] | None = None
 ) -> tuple[str, str]:
@@ -105,19 +98,7 @@ def load_hours(
     table, replacing those hours; unreadable files go to ``<table>_rejects``.
     Returns both committed version folders."""
     schema, normalize = {"consent": (CONSENT_RECORD, normalize_consents), "action": (ACTION_RECORD, normalize_user_actions)}[kind]
-    hours = None if hours is None else list(hours)
-    records, rejects = scan_json_files(spark, _folders(spark, root, hours), schema)
-    rows = normalize(records)
-    cur = read_table(spark, table_root, rows.schema)
-    if hours is None:
-        kept = cur.limit(0)
-        old_rej = read_table(spark, table_root.rstrip("/") + "_rejects", rejects.schema).limit(0)
-    else:
-        kept = cur.filter(~in_hours("inserted_date", hours, 1))
-        old_rej = read_table(spark, table_root.rstrip("/") + "_rejects", rejects.schema).filter(~in_hours("folder_hour", hours))
-    version = commit(kept.unionByName(rows), table_root)
-    rej_version = commit(old_rej.unionByName(rejects), table_root.rstrip("/") + "_rejects")
-    return version, rej_version
+    return load_landed_hours(spark, root, table_root, schema, normalize, hours)
 
 
 def _violations(df: DataFrame, rules: list[tuple[str, str, Column]], day: str | None) -> DataFrame:
