@@ -182,7 +182,9 @@ def never_watched_weekly_segments(
     for day in run_days:
         snap, premium, watch_then = never_watched_snapshot(subs, fx, watch, docs, day)
         at = f"{day} 23:00:00"
-        history = never_watched_history_step(history, snap, watch_then, premium, at).checkpoint()
+        # The step uses the snapshot three times; planned into one stage, its
+        # sorts would hold their memory together.
+        history = never_watched_history_step(history, snap.checkpoint(), watch_then, premium, at).checkpoint()
     return history
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from kestrel.plans import segments
 
 
@@ -55,3 +57,19 @@ def test_history_opens_moves_and_keeps(spark):
     h4 = segments.never_watched_history_step(h3, _snap(spark, ["a", "b", "d"]), _watch(spark, []),
                                              _premium(spark, ["a", "b", "d"]), "2026-01-19 23:00:00")
     assert sorted(map(tuple, h4.collect())) == sorted(map(tuple, h3.collect()))
+
+
+def test_each_run_computes_its_snapshot_once(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def payer(user):
+        seen.add(1)
+        return user
+
+    users = spark.range(10).select(F.concat(F.lit("u"), F.col("id")).alias("user_id"))
+    snap = users.select(F.udf(payer)("user_id").alias("user_id"), F.lit("a@example.test").alias("email_address"), F.lit(True).alias("is_email_permitted"))
+    watch = spark.createDataFrame([], "user_id string, event_date date")
+    monkeypatch.setattr(segments, "never_watched_snapshot", lambda *_: (snap, users, watch))
+    history = segments.never_watched_weekly_segments(users, None, watch, None, ["2026-01-05", "2026-01-12"])
+    assert sorted((r.user_id, r.status, r.last_snapshot_week) for r in history.collect()) == [(f"u{i}", "never_watched", "2026-W02") for i in range(10)]
+    assert seen.value == 20
