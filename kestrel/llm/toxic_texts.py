@@ -78,20 +78,20 @@ def posterior(votes: np.ndarray, label: np.ndarray, likely: np.ndarray, rounds:
     ``[voter, (harmless, toxic)]`` and its weight: one over the number of voters
     that it moves with inside a class. The rates assumed at the start, ``likely``,
     go on counting as ten texts.
+
+    The labels are the first guess, so that these weights hold from the first
+    round on. Otherwise the many words of one language, all silent on texts in
+    another, would outvote the label and the few words known there.
     """
     votes = votes.astype(float)
-    rates, prior, weight = likely, 0.1, np.ones(votes.shape[1])
     missed, false = LABEL_ERRORS
     told = np.where(label, np.log((1 - missed) / false), np.log(missed / (1 - false)))
-    chance = np.zeros(len(votes))
+    rates, weight, chance = likely, np.ones(votes.shape[1]), np.where(label, 1 - false, missed)
     for done in range(rounds):
-        fired, silent = np.log(rates[:, 1] / rates[:, 0]), np.log((1 - rates[:, 1]) / (1 - rates[:, 0]))
-        odds = np.log(prior / (1 - prior)) + told + votes @ (weight * (fired - silent)) + (weight * silent).sum()
-        chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         share = np.column_stack([1 - chance, chance])
         prior = (chance.sum() + 1) / (len(chance) + 10)
         rates = np.clip((votes.T @ share + 10 * likely) / (share.sum(axis=0) + 10), 1e-4, 1 - 1e-4)
-        if done % 10 == 9:
+        if done % 10 == 0:
             # Residual correlation inside the classes, which their difference doesn't explain.
             together = np.zeros((len(weight), len(weight)))
             for y in (0, 1):
@@ -101,6 +101,9 @@ def posterior(votes: np.ndarray, label: np.ndarray, likely: np.ndarray, rounds:
             alike = np.maximum(together / np.outer(spread, spread), 0)
             np.fill_diagonal(alike, 1)
             weight = 1 / np.where(alike > 0.1, alike, 0).sum(axis=1)
+        fired, silent = np.log(rates[:, 1] / rates[:, 0]), np.log((1 - rates[:, 1]) / (1 - rates[:, 0]))
+        odds = np.log(prior / (1 - prior)) + told + votes @ (weight * (fired - silent)) + (weight * silent).sum()
+        chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return chance, rates, weight
 
 

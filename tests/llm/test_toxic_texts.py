@@ -40,6 +40,16 @@ def test_label_model_shares_votes_of_correlated_voters():
     assert weight[:2].max() < 0.6 and weight[2:].min() > 0.9
 
 
+def test_toxic_texts_in_rarer_languages_stay_toxic():
+    rng = np.random.default_rng(1)
+    label, language = rng.random(10_000) < 0.1, rng.choice(4, 10_000, p=[0.55, 0.15, 0.15, 0.15])
+    # The usual language has many voters, each of the other three a single one that always fires.
+    usual = (label & (language == 0))[:, None] & (rng.random((10_000, 11)) < [0.9] * 4 + [0.5] * 7)
+    votes = np.column_stack([usual, *(label & (language == k) for k in (1, 2, 3))])
+    chance, _, _ = toxic.posterior(votes, label, np.array([[0.01, 0.1]] * votes.shape[1]))
+    assert ((chance > 0.5) == label).all()
+
+
 def test_written_words_count_without_training(odd_docs, docs_of):
     model = toxic.fit_toxicity(odd_docs.withColumn("toxic", F.lit(0)).limit(0))
     found = docs_of([(1, "you are a worthless pathetic moron, you stupid loser"), (2, "a fine day")]).select("doc_id", toxic.toxicity(model, F.col("text")).alias("s")).orderBy("doc_id").collect()
