@@ -51,20 +51,20 @@ def never_watched_payers(
     id), ``paid`` (the full price) or ``other``. First and latest rows are
     aggregates per user, combined on the map side.
     """
+    checkpoint_dir(subs.sparkSession)
+    # All joins are by user, so Spark would run them in one stage, whose tasks
+    # hold the sorted payments, watches and documents together.
     cands = (
         dropoff.filter(F.col("segment") == "never_watched").select("user_id")
         .join(premium.select("user_id"), "user_id", "left_semi")
         .distinct()
+        .checkpoint()
     )
-    active = subs.filter((F.col("status") == "ACTIVE") & F.col("user_id").isNotNull()).join(cands, "user_id", "left_semi")
     trial = ~_has_promotion() & F.datediff(utc_date("valid_until"), utc_date("created_at")).isin(7, 8)
-    evt = F.struct(
-        F.col("created_at").alias("created_at"),
-        F.col("amount").alias("amount"),
-        _has_promotion().alias("has_promotion"),
-        trial.alias("is_free_trial"),
-    )
-    ends = active.groupBy("user_id").agg(F.min(evt).alias("first"), F.max(evt).alias("last"))
+    # Reduced to what the ends need before the join, which would else sort the promotion lists of all rows.
+    evt = F.struct("created_at", "amount", _has_promotion().alias("has_promotion"), trial.alias("is_free_trial"))
+    active = subs.filter((F.col("status") == "ACTIVE") & F.col("user_id").isNotNull()).select("user_id", evt.alias("evt")).join(cands, "user_id", "left_semi")
+    ends = active.groupBy("user_id").agg(F.min("evt").alias("first"), F.max("evt").alias("last"))
     entry = (
         F.when(F.col("first.is_free_trial"), "freetrial")
         .when(F.col("first.has_promotion"), "promo")
@@ -163,7 +163,9 @@ def never_watched_snapshot(subs: DataFrame, fx: DataFrame, watch: DataFrame, doc
     subs_then = subs.filter(F.col("inserted_date") < cutoff)
     watch_then = watch.filter(F.col("event_date") <= lit_date(day))
     docs_then = docs.filter(F.col("etl_date") < cutoff)
-    premium = premium_users(subs_then, day)
+    checkpoint_dir(subs.sparkSession)
+    # The snapshot and the step of the history both use the premium users.
+    premium = premium_users(subs_then, day).select("user_id").checkpoint()
     dropoff = payment_watch_dropoff(payment_events(subs_then, fx, day), watch_then)
     return never_watched_payers(dropoff, premium, subs_then, docs_then), premium, watch_then
 

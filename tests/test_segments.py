@@ -73,3 +73,23 @@ def test_each_run_computes_its_snapshot_once(spark, monkeypatch):
     history = segments.never_watched_weekly_segments(users, None, watch, None, ["2026-01-05", "2026-01-12"])
     assert sorted((r.user_id, r.status, r.last_snapshot_week) for r in history.collect()) == [(f"u{i}", "never_watched", "2026-W02") for i in range(10)]
     assert seen.value == 20
+
+
+def test_each_run_finds_premium_users_once(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def member(user):
+        seen.add(1)
+        return user
+
+    # One payer who never watched, with the columns that the snapshot reads.
+    at = dt.datetime(2025, 12, 1)
+    promotions = "applied_promotions array<struct<promotionId string>>"
+    subs = spark.createDataFrame([("u", "ACTIVE", 14900, at, at, at, None)], f"user_id string, status string, amount long, created_at timestamp, inserted_date timestamp, valid_until timestamp, {promotions}")
+    docs = spark.createDataFrame([("u", " u@example.test", "2025-12-01", at, (True,))], "userId string, email string, updatedAt string, etl_date timestamp, communicationConsent struct<isEmailPermitted boolean>")
+    watch = spark.createDataFrame([], "user_id string, event_date date")
+    monkeypatch.setattr(segments, "premium_users", lambda s, day: s.select(F.udf(member)("user_id").alias("user_id")))
+    monkeypatch.setattr(segments, "payment_events", lambda s, fx, day: s.select("user_id", F.to_date("created_at").alias("paid_date")))
+    history = segments.never_watched_weekly_segments(subs, None, watch, docs, ["2026-01-05", "2026-01-12"])
+    assert [(r.user_id, r.email_address, r.status) for r in history.collect()] == [("u", "u@example.test", "never_watched")]
+    assert seen.value == 2
